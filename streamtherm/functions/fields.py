@@ -18,8 +18,12 @@ def trim_ws(col: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: double quotes removed, split on commas, each trimmed."""
-    return F.transform(F.split(F.regexp_replace(line, '"', ""), ","), trim_ws)
+    """Fields of a CSV line: double quotes removed, split on commas, each trimmed.
+
+    Quotes are removed and the line's outer white space trimmed; the split on
+    a comma with its surrounding white space trims every inner field end.
+    """
+    return F.split(trim_ws(F.regexp_replace(line, '"', "")), r"\s*,\s*")
 
 
 def header_names(line: Column) -> Column:

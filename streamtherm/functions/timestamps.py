@@ -1,10 +1,11 @@
 """Timestamp formats of logger exports, parsing by format, and hour snapping.
 
-All times are logger wall clock and are kept as ``TIMESTAMP_NTZ``.  Text is
-parsed by extracting the fields with a regular expression and building the
-value with ``try_make_timestamp_ntz``, which returns null for impossible
-dates such as February 30 instead of failing the job.  Two-digit years 69-99
-mean 19xx, the others 20xx.
+All times are logger wall clock and are kept as ``TIMESTAMP_NTZ``.  A file's
+format is told once, from its first record, by regular expressions; every
+line is then parsed with that format's Spark datetime pattern
+(``try_to_timestamp``), one strict parse per line that returns null for text
+of another shape or impossible dates such as February 30.  Two-digit years
+69-99 mean 19xx, the others 20xx.
 """
 
 from __future__ import annotations
@@ -28,13 +29,20 @@ FORMAT_PATTERNS: list[tuple[str, str]] = [
     ("date_only", rf"^({_MDY}|{_ISO})$"),
 ]
 
-# Any month/day/year text with an optional time of day and AM/PM marker.
-_MDY_PARTS = (
-    r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})"
-    r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?\s*([AaPp][Mm])?)?$"
-)
-# Any ISO date with an optional time of day.
-_ISO_PARTS = r"^(\d{4})-(\d{2})-(\d{2})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?)?$"
+# Spark datetime patterns of the month/day/year formats; ``{y}`` is ``yy`` or ``yyyy``.
+MDY_PATTERNS = {
+    "mdy_12h_sec": "M/d/{y} h:mm:ss a",
+    "mdy_12h": "M/d/{y} h:mm a",
+    "mdy_24h_sec": "M/d/{y} H:mm:ss",
+    "mdy_24h": "M/d/{y} H:mm",
+    "date_only": "M/d/{y}",
+}
+# Spark datetime patterns of the ISO formats.
+ISO_PATTERNS = {
+    "iso_sec": "yyyy-MM-dd HH:mm:ss",
+    "iso": "yyyy-MM-dd HH:mm",
+    "date_only": "yyyy-MM-dd",
+}
 
 
 def classify_format(text: Column) -> Column:
@@ -52,79 +60,57 @@ def year_digits(text: Column, fmt: Column) -> Column:
     return F.when(fmt != "unknown", digits.cast("int"))
 
 
-def format_matches(text: Column, fmt: Column) -> Column:
-    """True when ``text`` has exactly the shape of format ``fmt``."""
-    expr = F.lit(False)
-    for name, pattern in FORMAT_PATTERNS:
-        expr = F.when(fmt == name, text.rlike(pattern)).otherwise(expr)
-    return F.coalesce(expr, F.lit(False))
-
-
-def _full_year(year_text: Column) -> Column:
-    y = year_text.cast("int")
-    return (
-        F.when(F.length(year_text) == 2, F.when(y >= 69, y + 1900).otherwise(y + 2000))
-        .otherwise(y)
-    )
-
-
-def _build(year, month, day, hour, minute, second) -> Column:
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-
-
-def parse_mdy(text: Column, keep_seconds: bool = True) -> Column:
-    """Parse ``M/d/yy`` or ``M/d/yyyy`` with an optional 12 h or 24 h time of day."""
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, _MDY_PARTS, i)
-
-    ok = F.coalesce(text.rlike(_MDY_PARTS), F.lit(False))
-    hour_txt, ampm = g(4), F.upper(g(7))
-    hour = F.when(hour_txt == "", F.lit(0)).otherwise(hour_txt.cast("int"))
-    hour = (
-        F.when(ampm == "", hour)
-        .when((hour < 1) | (hour > 12), F.lit(None))
-        .when(ampm == "AM", hour % 12)
-        .otherwise(hour % 12 + 12)
-    )
-    minute = F.when(g(5) == "", F.lit(0)).otherwise(g(5).cast("int"))
-    sec_txt = g(6)
-    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.cast("decimal(8,6)"))
-    if not keep_seconds:
-        second = F.lit(0)
-    second = F.when(second < 60, second)
-    ts = _build(_full_year(g(3)), g(1).cast("int"), g(2).cast("int"), hour, minute,
-                second.cast("decimal(8,6)"))
-    return F.when(ok, ts)
-
-
-def parse_iso(text: Column, keep_seconds: bool = True) -> Column:
-    """Parse ``yyyy-MM-dd`` with an optional ``HH:mm[:ss]`` time of day."""
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_PARTS, i)
-
-    ok = F.coalesce(text.rlike(_ISO_PARTS), F.lit(False))
-    hour = F.when(g(4) == "", F.lit(0)).otherwise(g(4).cast("int"))
-    minute = F.when(g(5) == "", F.lit(0)).otherwise(g(5).cast("int"))
-    second = F.when(g(6) == "", F.lit(0)).otherwise(g(6).cast("decimal(8,6)"))
-    if not keep_seconds:
-        second = F.lit(0)
-    second = F.when(second < 60, second)
-    ts = _build(g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), hour, minute,
-                second.cast("decimal(8,6)"))
-    return F.when(ok, ts)
+def normalize_spacing(text: Column) -> Column:
+    """One space between date, time and AM/PM marker, whatever the export wrote."""
+    return F.regexp_replace(text, r"\s+|(?<=\d)(?=[AaPp][Mm]$)", " ")
 
 
-def parse_with_format(text: Column, fmt: Column) -> Column:
-    """Parse text by a file's detected format; text of another shape gives null."""
-    parsed = F.when(fmt.startswith("iso"), parse_iso(text)).otherwise(
-        F.when(fmt == "date_only",
-               F.coalesce(parse_mdy(text), parse_iso(text))).otherwise(parse_mdy(text))
-    )
-    return F.when(format_matches(text, fmt), parsed)
+def try_parse(text: Column, pattern: str) -> Column:
+    """Wall-clock time of text in a Spark datetime pattern; null when it does not fit.
+
+    Two-digit years 69-99 mean 19xx, the others 20xx.  Parsing goes through
+    the session zone, which must be UTC so that every wall-clock time exists.
+    """
+    ts = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    if "yy" in pattern and "yyyy" not in pattern:
+        ts = F.when(F.year(ts) >= 2069, ts - F.expr("INTERVAL 100 YEARS")).otherwise(ts)
+    return ts
+
 
+def _mdy_any_year(text: Column, pattern: str) -> Column:
+    return F.coalesce(try_parse(text, pattern.format(y="yy")),
+                      try_parse(text, pattern.format(y="yyyy")))
 
-def parse_any_mdy_or_iso(text: Column, keep_seconds: bool = True) -> Column:
-    return F.coalesce(parse_mdy(text, keep_seconds), parse_iso(text, keep_seconds))
+
+def parse_with_format(text: Column, fmt: Column) -> Column:
+    """Parse text by a file's format (seconds kept); text of another shape gives null."""
+    t = normalize_spacing(text)
+    expr = F.lit(None).cast("timestamp_ntz")
+    for name in ("mdy_12h_sec", "mdy_12h", "mdy_24h_sec", "mdy_24h", "iso_sec", "iso",
+                 "date_only"):
+        if name == "date_only":
+            parsed = F.coalesce(_mdy_any_year(t, MDY_PATTERNS[name]),
+                                try_parse(t, ISO_PATTERNS[name]))
+        elif name in MDY_PATTERNS:
+            parsed = _mdy_any_year(t, MDY_PATTERNS[name])
+        else:
+            parsed = try_parse(t, ISO_PATTERNS[name])
+        expr = F.when(fmt == name, parsed).otherwise(expr)
+    return expr
+
+
+def parse_iso_minutes(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm[:ss]`` with the seconds dropped."""
+    t = normalize_spacing(text)
+    with_sec = F.date_trunc("minute", try_parse(t, ISO_PATTERNS["iso_sec"])).cast("timestamp_ntz")
+    return F.coalesce(with_sec, try_parse(t, ISO_PATTERNS["iso"]))
+
+
+def parse_date_and_time(date_text: Column, time_text: Column) -> Column:
+    """Separate ``M/d/yy`` or ``M/d/yyyy`` date and ``H:mm`` or ``h:mm:ss AM`` time."""
+    t = normalize_spacing(F.concat_ws(" ", date_text, time_text))
+    return F.coalesce(_mdy_any_year(t, MDY_PATTERNS["mdy_24h"]),
+                      _mdy_any_year(t, MDY_PATTERNS["mdy_12h_sec"]))
 
 
 def truncate_to_hour(ts: Column) -> Column:

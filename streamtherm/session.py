@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoints at ``spark.checkpoint.dir`` if not done yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
@@ -50,6 +58,28 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "streamtherm", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Frames this process persisted for reuse within one job; released when the
+# next job starts (a released frame is recomputed if still used, never wrong).
+_PERSISTED: list[DataFrame] = []
+
+
+def persist_for_job(df: DataFrame) -> DataFrame:
+    """Materialize a frame that one job reads several times.
+
+    The frame is written once to the session's checkpoint folder (shared by
+    all executors) and read back: later plans start from those files, so
+    they stay short, are not recomputed, and survive the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def release_persisted() -> None:
+    """Unpersist every frame persisted by earlier jobs of this process."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist(blocking=False)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
 
@@ -60,6 +90,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
-    df = df.persist()
+    df = persist_for_job(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer tasks than cores.
+
+    Large inputs already split into many tasks and are returned as they are
+    (no shuffle); a small input stored as one or two row groups would
+    otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

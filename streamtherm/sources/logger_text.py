@@ -28,7 +28,7 @@ from streamtherm.functions.fields import (
 )
 from streamtherm.functions.sites import site_from_file_name
 from streamtherm.functions.timestamps import (
-    classify_format, parse_iso, parse_mdy, parse_with_format, year_digits,
+    classify_format, parse_date_and_time, parse_iso_minutes, parse_with_format, year_digits,
 )
 from streamtherm.session import broadcast_if_small
 
@@ -48,22 +48,44 @@ def _is_record(line_no: Column, fields: Column) -> Column:
 
 def file_profiles(lines: DataFrame) -> DataFrame:
     """One row per file that has lines: first two lines, line count, first
-    record's time text and the largest raw temperature of its records."""
-    return (
-        lines.select("file_id", "line_no", "line", split_fields(F.col("line")).alias("f"))
+    record's time text and the largest raw temperature of its records.
+
+    The numbers come from one hash aggregation over all lines (partial on
+    each task, so one row per file and task is shuffled).  The three text
+    lines each file needs — lines 1 and 2 and its first record — are then
+    fetched with a broadcast join of the small ``(file_id, line_no)`` list,
+    so no aggregation ever buffers or sorts line text.
+    """
+    f = split_fields(F.col("line"))
+    is_rec = _is_record(F.col("line_no"), f)
+    numbers = (
+        lines.select("file_id", "line_no", is_rec.alias("_rec"), to_number(field(f, 3)).alias("_t"))
         .groupBy("file_id")
         .agg(
-            F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line1"),
-            F.max(F.when(F.col("line_no") == 2, F.col("line"))).alias("line2"),
             F.count(F.lit(1)).alias("n_lines"),
-            F.min(F.when(_is_record(F.col("line_no"), F.col("f")),
-                         F.struct(F.col("line_no"), field(F.col("f"), 2).alias("t"))))
-            .getField("t").alias("first_time_text"),
-            F.max(F.when(_is_record(F.col("line_no"), F.col("f")),
-                         to_number(field(F.col("f"), 3)))).alias("max_raw"),
-            F.max(F.when(_is_record(F.col("line_no"), F.col("f")), F.lit(1))).alias("has_record"),
+            F.min(F.when(F.col("_rec"), F.col("line_no"))).alias("first_record_no"),
+            F.max(F.when(F.col("_rec"), F.col("_t"))).alias("max_raw"),
+            F.max(F.when(F.col("_rec"), F.lit(1))).alias("has_record"),
         )
     )
+    numbers = broadcast_if_small(numbers)
+    wanted = broadcast_if_small(
+        numbers.select("file_id", F.explode(F.array(
+            F.struct(F.lit(1).alias("line_no"), F.lit("line1").alias("role")),
+            F.struct(F.lit(2).alias("line_no"), F.lit("line2").alias("role")),
+            F.struct(F.col("first_record_no").alias("line_no"), F.lit("record").alias("role")),
+        )).alias("w")).select("file_id", "w.line_no", "w.role").where(F.col("line_no").isNotNull())
+    )
+    heads = (
+        lines.select("file_id", "line_no", "line").join(wanted, ["file_id", "line_no"])
+        .groupBy("file_id")
+        .pivot("role", ["line1", "line2", "record"])
+        .agg(F.first("line"))
+    )
+    return numbers.join(heads, "file_id", "left").select(
+        "file_id", "line1", "line2", "n_lines",
+        field(split_fields(F.col("record")), 2).alias("first_time_text"),
+        "max_raw", "has_record")
 
 
 def _layout(line1: Column, line2: Column) -> Column:
@@ -153,16 +175,13 @@ def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     cl_time, cl_temp_txt = _pick(f, F.col("dt_pos")), _pick(f, F.col("temp_pos"))
     # split columns
     sp_date, sp_time, sp_temp_txt = field(f, 1), field(f, 2), field(f, 3)
-    sp_time_ok = F.coalesce(
-        sp_time.rlike(r"^\d{1,2}:\d{2}(:\d{2})?(\s*[AaPp][Mm])?$"), F.lit(False))
 
     temp_txt = (F.when(layout == "logger", lg_temp_txt)
                 .when(layout == "cleaned", cl_temp_txt).otherwise(sp_temp_txt))
     ts = (
         F.when(layout == "logger", parse_with_format(lg_time, F.col("ts_format")))
-        .when(layout == "cleaned", parse_iso(cl_time, keep_seconds=False))
-        .when(layout == "split",
-              F.when(sp_time_ok, parse_mdy(F.concat_ws(" ", sp_date, sp_time))))
+        .when(layout == "cleaned", parse_iso_minutes(cl_time))
+        .when(layout == "split", parse_date_and_time(sp_date, sp_time))
     )
     seq = F.when(layout == "logger", field(f, 1).try_cast("bigint")).otherwise(
         (line_no - 1).cast("bigint"))

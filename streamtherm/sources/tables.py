@@ -6,6 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtherm.session import spread_small_scan
+
+# Tables whose rows need heavy per-row parsing; spread over all cores when small.
+PARSED_TABLES = ("logger_lines",)
+
 TABLE_NAMES = (
     "study_settings",
     "site_registry",
@@ -34,7 +39,10 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            if name in PARSED_TABLES:
+                df = spread_small_scan(df)
+            self._cache[name] = df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
