@@ -87,4 +87,93 @@ def regrid_archive(spark: SparkSession, root: str, start: dt.date = ARCHIVE_STAR
     grid = slot_grid(series, ARCHIVE_SERIES)
     values = t.archive_hourly.select(*ARCHIVE_SERIES, "ts", F.lit(0).alias("priority"), "temp")
     return align_to_grid(grid, values, ARCHIVE_SERIES)
-ARCHIVE_ORACLES: dict[str, str] = {}
+
+# DuckDB statements of what the archive jobs return, over the tables as views.
+WATER_YEAR_SQL = """
+SELECT watershed, medium, site, ts, temp,
+       CAST(year(ts) + CASE WHEN month(ts) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS water_year
+FROM archive_hourly
+"""
+
+ACTIVE_SITES_SQL = """
+SELECT a.watershed, a.medium, a.site, a.ts, a.temp
+FROM archive_hourly a
+WHERE NOT EXISTS (SELECT 1 FROM site_registry r WHERE r.site = a.site AND r.retired)
+"""
+
+OBSERVED_SPAN_SQL = """
+WITH span AS (
+  SELECT watershed, medium, site,
+         min(ts) FILTER (WHERE temp IS NOT NULL) AS lo,
+         max(ts) FILTER (WHERE temp IS NOT NULL) AS hi
+  FROM archive_hourly GROUP BY watershed, medium, site)
+SELECT a.watershed, a.medium, a.site, a.ts, a.temp
+FROM archive_hourly a JOIN span s USING (watershed, medium, site)
+WHERE a.ts > s.lo AND a.ts < s.hi
+"""
+
+WARM_WATER_SQL = """
+SELECT watershed, site, ts, temp FROM archive_hourly WHERE medium = 'water' AND temp > 25
+"""
+
+EXTENT_SQL = """
+WITH e AS (
+  SELECT watershed, medium, site,
+         min(ts) FILTER (WHERE temp IS NOT NULL) AS first_ts,
+         max(ts) FILTER (WHERE temp IS NOT NULL) AS last_ts
+  FROM archive_hourly GROUP BY watershed, medium, site)
+SELECT watershed, medium, site, first_ts, last_ts,
+       CAST(year(first_ts) AS INTEGER) AS first_year, CAST(year(last_ts) AS INTEGER) AS last_year,
+       CAST(year(last_ts) - year(first_ts) + 1 AS INTEGER) AS n_years
+FROM e WHERE first_ts IS NOT NULL
+"""
+
+WATER_YEAR_SUMMARY_SQL = """
+SELECT site, medium,
+       CAST(year(ts) + CASE WHEN month(ts) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS water_year,
+       count(*) AS n_rows, count(temp) AS n_values, count(*) - count(temp) AS n_null,
+       min(temp) AS min, quantile_cont(temp, 0.25) AS q1, quantile_cont(temp, 0.5) AS median,
+       quantile_cont(temp, 0.75) AS q3, max(temp) AS max, avg(temp) AS mean
+FROM archive_hourly GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_SLOTS_SQL = """
+SELECT watershed, medium, site, ts, count(*) AS n_distinct,
+       count(*) FILTER (WHERE temp IS NULL) AS n_null
+FROM (SELECT DISTINCT watershed, medium, site, ts, temp FROM archive_hourly)
+GROUP BY watershed, medium, site, ts HAVING count(*) > 1
+"""
+
+NEIGHBOR_SQL = """
+WITH s AS (SELECT site, medium, ts, max(temp) AS temp FROM archive_hourly GROUP BY site, medium, ts)
+SELECT s.site, r.neighbor_site, s.medium, s.ts, s.temp, n.temp AS neighbor_temp
+FROM s JOIN site_registry r ON r.site = s.site AND r.neighbor_site IS NOT NULL
+LEFT JOIN s n ON n.site = r.neighbor_site AND n.medium = s.medium AND n.ts = s.ts
+"""
+
+ARCHIVE_GRID_SQL = """
+WITH series AS (
+  SELECT DISTINCT a.watershed, a.medium, a.site, st.obs_per_day
+  FROM archive_hourly a JOIN study_settings st USING (watershed)),
+grid AS (
+  SELECT watershed, medium, site,
+         unnest(generate_series(TIMESTAMP '2014-10-01 00:00:00', TIMESTAMP '2021-08-31 23:59:59',
+                                to_minutes(CAST(1440 // obs_per_day AS BIGINT)))) AS ts
+  FROM series),
+vals AS (SELECT watershed, medium, site, ts, max(temp) AS temp
+         FROM archive_hourly GROUP BY watershed, medium, site, ts)
+SELECT g.watershed, g.medium, g.site, g.ts, v.temp
+FROM grid g LEFT JOIN vals v USING (watershed, medium, site, ts)
+"""
+
+ARCHIVE_ORACLES: dict[str, str] = {
+    "add_water_year": WATER_YEAR_SQL,
+    "drop_retired_sites": ACTIVE_SITES_SQL,
+    "trim_to_observed": OBSERVED_SPAN_SQL,
+    "threshold_exceedances": WARM_WATER_SQL,
+    "observation_extent": EXTENT_SQL,
+    "series_summary": WATER_YEAR_SUMMARY_SQL,
+    "duplicate_slots": DUPLICATE_SLOTS_SQL,
+    "align_with_neighbor": NEIGHBOR_SQL,
+    "regrid_archive": ARCHIVE_GRID_SQL,
+}

@@ -254,4 +254,18 @@ def write_matrix(spark: SparkSession, root: str) -> DataFrame:
     all_years = archive.site_matrix(s.tables.archive_hourly, ["watershed", "medium"], sites)
     sinks.write_matrix(all_years, out + "/all_years", ["watershed", "medium"])
     return annual
-DECISION_ORACLES: dict[str, str] = {}
+
+# DuckDB statement of the current deployment bounds, over the tables as views.
+CURRENT_BOUNDS_SQL = """
+WITH latest AS (
+  SELECT site, medium, season, max(decided_at) AS decided_at
+  FROM deployment_bounds GROUP BY site, medium, season)
+SELECT b.site, b.medium, b.season, max(b.first_valid_ts) AS first_valid_ts,
+       max(b.last_valid_ts) AS last_valid_ts, max(b.out_of_water) AS out_of_water,
+       l.decided_at
+FROM deployment_bounds b JOIN latest l
+  ON b.site = l.site AND b.medium = l.medium AND b.season = l.season AND b.decided_at = l.decided_at
+GROUP BY b.site, b.medium, b.season, l.decided_at
+"""
+
+DECISION_ORACLES: dict[str, str] = {"current_decisions": CURRENT_BOUNDS_SQL}
