@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -50,6 +53,6 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(con, sql: str, columns) -> list[tuple]:
-    pdf = con.execute(sql).fetchdf()
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return rows(pdf.to_dict("records"), columns)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return rows([dict(zip(names, r)) for r in cur.fetchall()], columns)
