@@ -95,15 +95,24 @@ def series_summary(archive: DataFrame) -> DataFrame:
 
 
 def transition_summary(stitched: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Counts and range of the stitched series on each splice date."""
-    t = broadcast_if_small(transitions.select(*SERIES, "position", "transition_date"))
-    return (
+    """Counts and range of the stitched series on each splice date.
+
+    Every splice gets a row; a splice date without stitched rows (outside
+    the window) has zero counts and null statistics.
+    """
+    t = transitions.select(*SERIES, "position", "transition_date")
+    days = broadcast_if_small(t.select(*SERIES, "transition_date").distinct())
+    stats = (
         stitched.withColumn("transition_date", F.to_date("ts"))
-        .join(t, [*SERIES, "transition_date"])
-        .groupBy(*SERIES, "position", "transition_date")
+        .join(days, [*SERIES, "transition_date"])
+        .groupBy(*SERIES, "transition_date")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count("temp").alias("n_values"),
              F.min("temp").alias("min"), F.avg("temp").alias("mean"), F.max("temp").alias("max"))
     )
+    return t.join(stats, [*SERIES, "transition_date"], "left").select(
+        *SERIES, "position", "transition_date",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_values", F.lit(0)).alias("n_values"), "min", "mean", "max")
 
 
 def duplicate_slots(archive: DataFrame) -> DataFrame:
@@ -194,9 +203,11 @@ def two_day_swing(df: DataFrame, obs_per_day: DataFrame, keys: Sequence[str] = S
         F.min(F.when(F.col("_score").isNotNull(),
                      F.struct((-F.col("_score")).alias("s"), F.col("ts").alias("t")))
               ).alias("_best"))
-    return best.select(
+    swings = best.select(
         *keys, "swing",
         F.when(F.col("swing") > 0, F.col("_best.t")).alias("swing_ts"))
+    # series with too few readings (or none) still get a row, with nulls
+    return df.select(*keys).distinct().join(swings, keys, "left")
 
 
 def qc_report(stitched: DataFrame, obs_per_day: DataFrame, deployment_bounds: DataFrame,

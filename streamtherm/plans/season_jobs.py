@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtherm.operators import archive, decisions, edits, quality, resample, seasons, splice
 from streamtherm.operators import validation
 from streamtherm.operators.normalize import round_if_off_hour
+from streamtherm.plans.downloads import LINE_READER_SQL
 from streamtherm.plans.study import SERIES, Study
 from streamtherm.session import new_work_path
 from streamtherm.sinks import files as sinks
@@ -269,3 +270,255 @@ GROUP BY b.site, b.medium, b.season, l.decided_at
 """
 
 DECISION_ORACLES: dict[str, str] = {"current_decisions": CURRENT_BOUNDS_SQL}
+
+# DuckDB statements of the season jobs, built on the reader statement: the
+# chain below restates candidates, selection, windows, grid, transitions,
+# cuts, splicing, trimming and masking as plain SQL.
+SEASON_CHAIN_SQL = LINE_READER_SQL + r""",
+readings AS (
+  SELECT file_id, site, medium, watershed,
+         CASE WHEN layout = 'logger' THEN CAST(fs[1] AS BIGINT) ELSE line_no - 1 END AS seq,
+         ts0 AS ts, CASE WHEN convert THEN (temp_raw - 32) * 5 / 9 ELSE temp_raw END AS temp
+  FROM judged WHERE reason IS NULL),
+coverage AS (
+  SELECT file_id, site, medium, min(ts) AS first_ts, max(ts) AS last_ts,
+         CAST(min(ts) AS DATE) AS first_date, CAST(max(ts) AS DATE) AS last_date
+  FROM readings GROUP BY file_id, site, medium),
+site_windows AS (
+  SELECT r.site, y.season, r.watershed, st.obs_per_day, st.time_fix,
+         CAST(CAST(y.season AS VARCHAR) || '-' || st.season_begin AS DATE) AS start_date,
+         CAST(CAST(y.season + 1 AS VARCHAR) || '-' || st.season_end AS DATE) AS end_date
+  FROM site_registry r JOIN study_settings st ON st.watershed = r.watershed
+  CROSS JOIN (SELECT unnest(range(2000, 2040)) AS season) y),
+candidates AS (
+  SELECT c.site, c.medium, w.season, c.file_id,
+         CAST(count(*) OVER (PARTITION BY c.site, c.medium, w.season) AS INTEGER) AS n_candidates
+  FROM coverage c JOIN site_windows w ON w.site = c.site AND w.season IN (2021, 2022, 2023)
+  WHERE c.first_date <= w.end_date AND c.last_date >= w.start_date),
+picks AS (
+  SELECT site, medium, season, position, max(file_id) AS file_id
+  FROM (SELECT *, max(decided_at) OVER (PARTITION BY site, medium, season, position) AS top
+        FROM file_picks)
+  WHERE decided_at = top GROUP BY site, medium, season, position),
+unpicked AS (
+  SELECT site, medium, season, count(*) AS n, min(file_id) AS only_file
+  FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM picks p
+                    WHERE p.site = c.site AND p.medium = c.medium AND p.season = c.season)
+  GROUP BY site, medium, season),
+selection AS (
+  SELECT site, medium, season, CAST(position AS INTEGER) AS position, file_id, 'picked' AS source
+  FROM picks WHERE file_id IS NOT NULL
+  UNION ALL
+  SELECT site, medium, season, 1, only_file, 'sole' FROM unpicked WHERE n = 1
+  UNION ALL
+  SELECT site, medium, season, NULL, NULL, 'unresolved' FROM unpicked WHERE n > 1),
+chosen AS (
+  SELECT s.site, s.medium, s.season, s.position, s.file_id,
+         lag(s.position) OVER (PARTITION BY s.site, s.medium, s.season
+                               ORDER BY s.position, s.file_id) AS prev_position,
+         lead(s.file_id) OVER (PARTITION BY s.site, s.medium, s.season
+                               ORDER BY s.position, s.file_id) AS next_file
+  FROM selection s WHERE s.file_id IS NOT NULL),
+series AS (
+  SELECT DISTINCT s.site, s.medium, s.season, w.watershed, w.obs_per_day, w.time_fix,
+         w.start_date, w.end_date
+  FROM selection s JOIN site_windows w ON w.site = s.site AND w.season = s.season),
+grid AS (
+  SELECT site, medium, season,
+         unnest(generate_series(CAST(start_date AS TIMESTAMP),
+                                CAST(end_date AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 SECOND,
+                                to_minutes(CAST(1440 // obs_per_day AS BIGINT)))) AS ts
+  FROM series),
+clipped AS (
+  SELECT c.site, c.medium, c.season, c.position, c.file_id, r.seq, r.ts, r.temp
+  FROM chosen c JOIN site_windows w ON w.site = c.site AND w.season = c.season
+  JOIN readings r ON r.file_id = c.file_id
+  WHERE CAST(r.ts AS DATE) BETWEEN w.start_date AND w.end_date),
+splices AS (
+  SELECT site, medium, season, position, max(transition_date) AS transition_date,
+         max(last_old_ts) AS last_old_ts, max(first_new_ts) AS first_new_ts
+  FROM (SELECT *, max(decided_at) OVER (PARTITION BY site, medium, season, position) AS top
+        FROM splice_points)
+  WHERE decided_at = top GROUP BY site, medium, season, position),
+pairs AS (
+  SELECT c.site, c.medium, c.season, c.position, c.file_id AS old_file, c.next_file AS new_file,
+         coalesce(sp.transition_date, co.last_date) AS transition_date,
+         sp.last_old_ts AS d_last, sp.first_new_ts AS d_first,
+         co.last_ts AS old_last, cn.first_ts AS new_first
+  FROM chosen c
+  LEFT JOIN splices sp ON sp.site = c.site AND sp.medium = c.medium AND sp.season = c.season
+                      AND sp.position = c.position
+  LEFT JOIN coverage co ON co.file_id = c.file_id
+  LEFT JOIN coverage cn ON cn.file_id = c.next_file
+  WHERE c.next_file IS NOT NULL),
+transitions AS (
+  SELECT p.site, p.medium, p.season, CAST(p.position AS INTEGER) AS position, p.transition_date,
+         coalesce(d_last, (SELECT max(r.ts) FROM readings r WHERE r.file_id = p.old_file
+                           AND CAST(r.ts AS DATE) = p.transition_date), old_last) AS last_old_ts,
+         coalesce(d_first, (SELECT min(r.ts) FROM readings r WHERE r.file_id = p.new_file
+                            AND CAST(r.ts AS DATE) = p.transition_date), new_first) AS first_new_ts
+  FROM pairs p),
+off_hour AS (SELECT file_id, minute(min(ts)) > 0 AS off FROM readings GROUP BY file_id),
+fixed AS (
+  SELECT c.site, c.medium, c.season, c.position, c.prev_position, c.file_id, r.temp,
+         CASE WHEN s.time_fix = 'truncate' THEN date_trunc('hour', r.ts)
+              WHEN s.time_fix = 'round' AND o.off THEN date_trunc('hour', r.ts + INTERVAL 30 MINUTE)
+              ELSE r.ts END AS ts
+  FROM chosen c JOIN series s USING (site, medium, season)
+  JOIN readings r ON r.file_id = c.file_id
+  LEFT JOIN off_hour o ON o.file_id = c.file_id),
+kept AS (
+  SELECT f.* FROM fixed f
+  LEFT JOIN transitions lo ON lo.site = f.site AND lo.medium = f.medium AND lo.season = f.season
+                          AND lo.position = f.prev_position
+  WHERE (lo.first_new_ts IS NULL OR f.ts >= lo.first_new_ts)
+    AND (lo.transition_date IS NULL OR CAST(f.ts AS DATE) >= lo.transition_date)
+    AND NOT EXISTS (
+      SELECT 1 FROM transitions hi
+      WHERE hi.site = f.site AND hi.medium = f.medium AND hi.season = f.season
+        AND hi.position >= f.position
+        AND (f.ts > hi.last_old_ts OR CAST(f.ts AS DATE) > hi.transition_date))),
+best AS (
+  SELECT site, medium, season, ts, temp FROM (
+    SELECT site, medium, season, ts, temp,
+           row_number() OVER (PARTITION BY site, medium, season, ts
+                              ORDER BY position DESC, temp DESC) AS rn
+    FROM kept WHERE temp IS NOT NULL) WHERE rn = 1),
+stitched AS (
+  SELECT g.site, g.medium, g.season, g.ts, b.temp
+  FROM grid g
+  JOIN (SELECT DISTINCT site, medium, season FROM chosen) k USING (site, medium, season)
+  LEFT JOIN best b USING (site, medium, season, ts)),
+bounds AS (
+  SELECT site, medium, season, max(first_valid_ts) AS first_valid_ts,
+         max(last_valid_ts) AS last_valid_ts, max(out_of_water) AS out_of_water
+  FROM (SELECT *, max(decided_at) OVER (PARTITION BY site, medium, season) AS top
+        FROM deployment_bounds)
+  WHERE decided_at = top GROUP BY site, medium, season),
+trimmed AS (
+  SELECT s.* FROM stitched s LEFT JOIN bounds b USING (site, medium, season)
+  WHERE NOT coalesce(s.ts < b.first_valid_ts, false) AND NOT coalesce(s.ts > b.last_valid_ts, false)),
+spans AS (
+  SELECT site, medium, season,
+         CASE WHEN kind = 'range' AND end_ts IS NOT NULL THEN least(start_ts, end_ts) ELSE start_ts END AS lo,
+         CASE WHEN kind = 'range' AND end_ts IS NOT NULL THEN greatest(start_ts, end_ts) ELSE start_ts END AS hi
+  FROM edit_marks WHERE kind IN ('range', 'point')),
+masked AS (
+  SELECT t.site, t.medium, t.season, t.ts,
+         CASE WHEN EXISTS (SELECT 1 FROM spans m WHERE m.site = t.site AND m.medium = t.medium
+                           AND m.season = t.season AND t.ts BETWEEN m.lo AND m.hi)
+              THEN NULL ELSE t.temp END AS temp
+  FROM trimmed t),
+clean_water AS (
+  SELECT g.site, g.medium, g.season, g.ts, m.temp
+  FROM stitched g LEFT JOIN masked m USING (site, medium, season, ts)
+  WHERE g.medium = 'water'),
+clean_air AS (
+  SELECT s.* FROM stitched s LEFT JOIN bounds b USING (site, medium, season)
+  WHERE s.medium = 'air' AND NOT coalesce(s.ts > b.last_valid_ts, false))
+"""
+
+CANDIDATES_SQL = SEASON_CHAIN_SQL + "SELECT site, medium, season, file_id, n_candidates FROM candidates"
+SELECTION_SQL = SEASON_CHAIN_SQL + "SELECT * FROM selection"
+CLIP_SQL = SEASON_CHAIN_SQL + "SELECT * FROM clipped"
+GRID_SQL = SEASON_CHAIN_SQL + "SELECT * FROM grid"
+FILLED_FILES_SQL = SEASON_CHAIN_SQL + """
+SELECT g.site, g.medium, g.season, f.file_id, g.ts, v.temp
+FROM grid g JOIN (SELECT DISTINCT site, medium, season, file_id FROM clipped) f
+  USING (site, medium, season)
+LEFT JOIN (SELECT DISTINCT site, medium, season, file_id, ts, temp FROM clipped) v
+  USING (site, medium, season, file_id, ts)
+"""
+TRANSITIONS_SQL = SEASON_CHAIN_SQL + "SELECT * FROM transitions"
+STITCH_SQL = SEASON_CHAIN_SQL + "SELECT * FROM stitched"
+TRIM_SQL = SEASON_CHAIN_SQL + "SELECT * FROM trimmed"
+MASK_SQL = SEASON_CHAIN_SQL + "SELECT * FROM masked"
+CLEAN_WATER_SQL = SEASON_CHAIN_SQL + "SELECT * FROM clean_water"
+CLEAN_AIR_SQL = SEASON_CHAIN_SQL + "SELECT * FROM clean_air"
+STACK_SQL = SEASON_CHAIN_SQL + """
+SELECT * FROM clean_water WHERE ts IS NOT NULL
+UNION ALL SELECT * FROM clean_air WHERE ts IS NOT NULL
+"""
+THRESHOLD_FLAGS_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium, season,
+       CAST(min(ts) FILTER (WHERE temp < -1) AS DATE) AS first_below_date,
+       CAST(min(ts) FILTER (WHERE temp > 25) AS DATE) AS first_above_date
+FROM stitched GROUP BY site, medium, season
+"""
+COMPLETENESS_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium, season, count(*) AS n_slots, count(temp) AS n_values,
+       count(temp) / count(*) AS completeness,
+       CAST(min(ts) FILTER (WHERE temp < -1) AS DATE) AS first_below_date,
+       CAST(min(ts) FILTER (WHERE temp > 25) AS DATE) AS first_above_date
+FROM clean_water GROUP BY site, medium, season
+"""
+TRANSITION_SUMMARY_SQL = SEASON_CHAIN_SQL + """
+SELECT t.site, t.medium, t.season, t.position, t.transition_date,
+       count(s.ts) AS n_rows, count(s.temp) AS n_values,
+       min(s.temp) AS min, avg(s.temp) AS mean, max(s.temp) AS max
+FROM transitions t LEFT JOIN stitched s
+  ON s.site = t.site AND s.medium = t.medium AND s.season = t.season
+ AND CAST(s.ts AS DATE) = t.transition_date
+GROUP BY t.site, t.medium, t.season, t.position, t.transition_date
+"""
+BACKFILL_CANDIDATES_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium, season, last_ts, window_end, missing_slots FROM (
+  SELECT site, medium, season, max(ts) FILTER (WHERE temp IS NOT NULL) AS last_ts,
+         max(ts) AS window_end,
+         count(*) FILTER (WHERE max_obs IS NULL OR ts > max_obs) AS missing_slots
+  FROM (SELECT *, max(ts) FILTER (WHERE temp IS NOT NULL)
+                    OVER (PARTITION BY site, medium, season) AS max_obs FROM stitched)
+  GROUP BY site, medium, season)
+WHERE last_ts IS NULL OR last_ts < window_end
+"""
+FILL_FROM_NEXT_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium, season, ts,
+       coalesce(temp, lead(temp) OVER (PARTITION BY site, medium, season ORDER BY ts)) AS temp
+FROM stitched
+"""
+TWO_DAY_SWING_SQL = SEASON_CHAIN_SQL + """,
+vals AS (
+  SELECT s.site, s.medium, s.season, s.ts, s.temp, w.obs_per_day AS n,
+         row_number() OVER (PARTITION BY s.site, s.medium, s.season ORDER BY s.ts) AS i,
+         count(*) OVER (PARTITION BY s.site, s.medium, s.season) AS total
+  FROM stitched s JOIN series w USING (site, medium, season) WHERE s.temp IS NOT NULL),
+scores AS (
+  SELECT a.site, a.medium, a.season, a.i, a.ts,
+         least(max(b.temp) FILTER (WHERE b.i < a.i + a.n) - min(b.temp) FILTER (WHERE b.i < a.i + a.n),
+               max(b.temp) FILTER (WHERE b.i >= a.i + a.n) - min(b.temp) FILTER (WHERE b.i >= a.i + a.n))
+           AS score
+  FROM vals a JOIN vals b
+    ON b.site = a.site AND b.medium = a.medium AND b.season = a.season
+   AND b.i BETWEEN a.i AND a.i + 2 * a.n - 1
+  WHERE a.i + 2 * a.n - 1 <= a.total
+  GROUP BY a.site, a.medium, a.season, a.i, a.ts),
+best_score AS (
+  SELECT site, medium, season, max(score) AS swing, arg_min(ts, (-score, i)) AS at_ts
+  FROM scores GROUP BY site, medium, season)
+SELECT k.site, k.medium, k.season, b.swing,
+       CASE WHEN b.swing > 0 THEN b.at_ts END AS swing_ts
+FROM (SELECT DISTINCT site, medium, season FROM stitched) k
+LEFT JOIN best_score b USING (site, medium, season)
+"""
+
+SEASON_ORACLES: dict[str, str] = {
+    "season_candidates": CANDIDATES_SQL,
+    "select_files": SELECTION_SQL,
+    "clip_to_season": CLIP_SQL,
+    "time_grid": GRID_SQL,
+    "fill_time_series": FILLED_FILES_SQL,
+    "resolve_transitions": TRANSITIONS_SQL,
+    "stitch_season": STITCH_SQL,
+    "trim_deployment": TRIM_SQL,
+    "mask_edits": MASK_SQL,
+    "clean_water_season": CLEAN_WATER_SQL,
+    "clean_air_season": CLEAN_AIR_SQL,
+    "stack_sites": STACK_SQL,
+    "threshold_flags": THRESHOLD_FLAGS_SQL,
+    "season_completeness": COMPLETENESS_SQL,
+    "transition_summary": TRANSITION_SUMMARY_SQL,
+    "backfill_candidates": BACKFILL_CANDIDATES_SQL,
+    "fill_from_next": FILL_FROM_NEXT_SQL,
+    "two_day_swing": TWO_DAY_SWING_SQL,
+}

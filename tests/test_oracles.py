@@ -13,6 +13,7 @@ JOBS = {
     **{name: getattr(archive_jobs, name) for name in archive_jobs.ARCHIVE_ORACLES},
     **{name: getattr(partner_jobs, name) for name in partner_jobs.PARTNER_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.DECISION_ORACLES},
+    **{name: getattr(season_jobs, name) for name in season_jobs.SEASON_ORACLES},
 }
 
 
