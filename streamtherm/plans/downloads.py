@@ -279,7 +279,74 @@ FROM pairs p JOIN same s USING (file_a, file_b)
 WHERE s.n_same = p.n_lines AND p.n_lines >= 1
 """
 
+# The reader statement extended by the readings themselves, for statements
+# of the jobs built on them.
+READINGS_CHAIN_SQL = LINE_READER_SQL + r""",
+readings AS (
+  SELECT file_id, site, medium, watershed,
+         CASE WHEN layout = 'logger' THEN CAST(fs[1] AS BIGINT) ELSE line_no - 1 END AS seq,
+         ts0 AS ts, CASE WHEN convert THEN (temp_raw - 32) * 5 / 9 ELSE temp_raw END AS temp
+  FROM judged WHERE reason IS NULL),
+off_hour AS (SELECT file_id, minute(min(ts)) > 0 AS off FROM readings GROUP BY file_id)
+"""
+
+TRUNCATED_SQL = READINGS_CHAIN_SQL + """
+SELECT file_id, seq, date_trunc('hour', ts) AS ts, temp FROM readings
+"""
+
+ROUNDED_SQL = READINGS_CHAIN_SQL + """
+SELECT file_id, seq, ts, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, temp
+FROM (SELECT r.file_id, r.seq, r.temp,
+             CASE WHEN o.off THEN date_trunc('hour', r.ts + INTERVAL 30 MINUTE) ELSE r.ts END AS ts
+      FROM readings r JOIN off_hour o USING (file_id))
+"""
+
+SLOTS_SQL = READINGS_CHAIN_SQL + """
+SELECT file_id, seq, date, slot,
+       CASE WHEN slot = 0 THEN date - 1 ELSE date END AS date_24,
+       CASE WHEN slot = 0 THEN 24.0 ELSE slot END AS slot_24
+FROM (SELECT r.file_id, r.seq, CAST(r.ts AS DATE) AS date,
+             CAST(hour(r.ts) AS DOUBLE)
+               + CASE WHEN st.obs_per_day = 48 AND minute(r.ts) >= 30 THEN 0.5 ELSE 0 END AS slot
+      FROM readings r LEFT JOIN study_settings st USING (watershed))
+"""
+
+HOURLY_FIRST_SQL = READINGS_CHAIN_SQL + """
+SELECT file_id, ts, temp FROM (
+  SELECT *, min(ts) OVER (PARTITION BY file_id, date_trunc('hour', ts)) AS first_in_hour
+  FROM (SELECT DISTINCT file_id, ts, temp FROM readings))
+WHERE ts = first_in_hour
+"""
+
+TAIL_SQL = READINGS_CHAIN_SQL + """
+SELECT file_id, rank, seq, ts, temp FROM (
+  SELECT file_id, seq, ts, temp,
+         CAST(row_number() OVER (PARTITION BY file_id ORDER BY ts DESC, seq DESC) AS INTEGER) AS rank
+  FROM readings)
+WHERE rank <= 6
+"""
+
+DISTINCT_READINGS_SQL = READINGS_CHAIN_SQL + """
+SELECT DISTINCT site, medium, ts, temp FROM readings
+"""
+
+COMPARE_LOGGERS_SQL = READINGS_CHAIN_SQL + """,
+m AS (SELECT site, medium, file_id, ts, avg(temp) AS t FROM readings GROUP BY site, medium, file_id, ts)
+SELECT a.site, a.medium, a.file_id AS file_a, b.file_id AS file_b, count(*) AS n,
+       avg(a.t) AS mean_a, avg(b.t) AS mean_b, avg(a.t - b.t) AS mean_diff,
+       max(abs(a.t - b.t)) AS max_abs_diff
+FROM m a JOIN m b ON a.site = b.site AND a.medium = b.medium AND a.ts = b.ts AND a.file_id < b.file_id
+GROUP BY a.site, a.medium, a.file_id, b.file_id
+"""
+
 DOWNLOAD_ORACLES: dict[str, str] = {
+    "truncate_to_hour": TRUNCATED_SQL,
+    "round_to_hour": ROUNDED_SQL,
+    "assign_time_slots": SLOTS_SQL,
+    "hourly_first": HOURLY_FIRST_SQL,
+    "tail_readings": TAIL_SQL,
+    "deduplicate_readings": DISTINCT_READINGS_SQL,
+    "compare_loggers": COMPARE_LOGGERS_SQL,
     "catalog_logger_files": CATALOG_SQL,
     "detect_timestamp_formats": FORMATS_SQL,
     "raw_readings": READINGS_SQL,

@@ -126,7 +126,15 @@ UNION ALL
 SELECT site, ts, temp, 'partner' AS source FROM h
 """
 
+LOGGER_LAYOUT_SQL = f"""
+WITH h AS ({PARTNER_HOURLY_SQL})
+SELECT site, row_number() OVER (PARTITION BY site ORDER BY ts) AS n,
+       strftime(ts, '%m/%d/%Y %I:%M:%S %p') AS Date, temp AS WT
+FROM h
+"""
+
 PARTNER_ORACLES: dict[str, str] = {
+    "export_logger_layout": LOGGER_LAYOUT_SQL,
     "normalize_site_ids": LABEL_SITES_SQL,
     "site_id_collisions": LABEL_COLLISIONS_SQL,
     "filter_plausible": PLAUSIBLE_SQL,

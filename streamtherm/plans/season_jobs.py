@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtherm.operators import archive, decisions, edits, quality, resample, seasons, splice
 from streamtherm.operators import validation
 from streamtherm.operators.normalize import round_if_off_hour
-from streamtherm.plans.downloads import LINE_READER_SQL
+from streamtherm.plans.downloads import READINGS_CHAIN_SQL
 from streamtherm.plans.study import SERIES, Study
 from streamtherm.session import new_work_path
 from streamtherm.sinks import files as sinks
@@ -274,12 +274,7 @@ DECISION_ORACLES: dict[str, str] = {"current_decisions": CURRENT_BOUNDS_SQL}
 # DuckDB statements of the season jobs, built on the reader statement: the
 # chain below restates candidates, selection, windows, grid, transitions,
 # cuts, splicing, trimming and masking as plain SQL.
-SEASON_CHAIN_SQL = LINE_READER_SQL + r""",
-readings AS (
-  SELECT file_id, site, medium, watershed,
-         CASE WHEN layout = 'logger' THEN CAST(fs[1] AS BIGINT) ELSE line_no - 1 END AS seq,
-         ts0 AS ts, CASE WHEN convert THEN (temp_raw - 32) * 5 / 9 ELSE temp_raw END AS temp
-  FROM judged WHERE reason IS NULL),
+SEASON_CHAIN_SQL = READINGS_CHAIN_SQL + r""",
 coverage AS (
   SELECT file_id, site, medium, min(ts) AS first_ts, max(ts) AS last_ts,
          CAST(min(ts) AS DATE) AS first_date, CAST(max(ts) AS DATE) AS last_date
@@ -359,7 +354,6 @@ transitions AS (
          coalesce(d_first, (SELECT min(r.ts) FROM readings r WHERE r.file_id = p.new_file
                             AND CAST(r.ts AS DATE) = p.transition_date), new_first) AS first_new_ts
   FROM pairs p),
-off_hour AS (SELECT file_id, minute(min(ts)) > 0 AS off FROM readings GROUP BY file_id),
 fixed AS (
   SELECT c.site, c.medium, c.season, c.position, c.prev_position, c.file_id, r.temp,
          CASE WHEN s.time_fix = 'truncate' THEN date_trunc('hour', r.ts)
@@ -477,7 +471,7 @@ SELECT site, medium, season, ts,
        coalesce(temp, lead(temp) OVER (PARTITION BY site, medium, season ORDER BY ts)) AS temp
 FROM stitched
 """
-TWO_DAY_SWING_SQL = SEASON_CHAIN_SQL + """,
+SWING_CHAIN_SQL = SEASON_CHAIN_SQL + """,
 vals AS (
   SELECT s.site, s.medium, s.season, s.ts, s.temp, w.obs_per_day AS n,
          row_number() OVER (PARTITION BY s.site, s.medium, s.season ORDER BY s.ts) AS i,
@@ -495,11 +489,124 @@ scores AS (
   GROUP BY a.site, a.medium, a.season, a.i, a.ts),
 best_score AS (
   SELECT site, medium, season, max(score) AS swing, arg_min(ts, (-score, i)) AS at_ts
-  FROM scores GROUP BY site, medium, season)
-SELECT k.site, k.medium, k.season, b.swing,
-       CASE WHEN b.swing > 0 THEN b.at_ts END AS swing_ts
-FROM (SELECT DISTINCT site, medium, season FROM stitched) k
-LEFT JOIN best_score b USING (site, medium, season)
+  FROM scores GROUP BY site, medium, season),
+swings AS (
+  SELECT k.site, k.medium, k.season, b.swing,
+         CASE WHEN b.swing > 0 THEN b.at_ts END AS swing_ts
+  FROM (SELECT DISTINCT site, medium, season FROM stitched) k
+  LEFT JOIN best_score b USING (site, medium, season))
+"""
+TWO_DAY_SWING_SQL = SWING_CHAIN_SQL + "SELECT * FROM swings"
+QC_REPORT_SQL = SWING_CHAIN_SQL + """
+SELECT f.site, f.medium, f.season, f.first_below_date, f.first_above_date, b.out_of_water,
+       w.swing, w.swing_ts, f.first_ts, f.last_ts
+FROM (SELECT site, medium, season,
+             CAST(min(ts) FILTER (WHERE temp < -1) AS DATE) AS first_below_date,
+             CAST(min(ts) FILTER (WHERE temp > 25) AS DATE) AS first_above_date,
+             min(ts) FILTER (WHERE temp IS NOT NULL) AS first_ts,
+             max(ts) FILTER (WHERE temp IS NOT NULL) AS last_ts
+      FROM stitched GROUP BY site, medium, season) f
+JOIN swings w USING (site, medium, season)
+LEFT JOIN bounds b USING (site, medium, season)
+"""
+SEASON_ROWS_SQL = SEASON_CHAIN_SQL + """,
+season_rows AS (
+  SELECT r.watershed, m.medium, m.site, m.season, m.ts, m.temp
+  FROM masked m JOIN site_registry r USING (site)),
+clean_rows AS (
+  SELECT r.watershed, c.medium, c.site, c.season, c.ts, c.temp
+  FROM (SELECT * FROM clean_water UNION ALL SELECT * FROM clean_air) c
+  JOIN site_registry r USING (site))
+"""
+APPEND_SQL = SEASON_ROWS_SQL + """
+SELECT watershed, medium, site, ts, temp FROM archive_hourly
+UNION ALL
+SELECT watershed, medium, site, ts, temp FROM season_rows s
+WHERE season = 2021
+  AND EXISTS (SELECT 1 FROM archive_hourly a WHERE a.site = s.site AND a.medium = s.medium)
+"""
+APPEND_EVOLVING_SQL = SEASON_ROWS_SQL + """
+SELECT DISTINCT * FROM (
+  SELECT watershed, medium, site, ts, temp FROM archive_hourly
+  UNION ALL
+  SELECT watershed, medium, site, ts, temp FROM season_rows WHERE season = 2021)
+"""
+SITE_CHANGES_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium,
+       CASE WHEN a.here AND s.here THEN 'continuing' WHEN s.here THEN 'new' ELSE 'absent' END
+         AS status
+FROM (SELECT DISTINCT site, medium, true AS here FROM archive_hourly) a
+FULL JOIN (SELECT DISTINCT site, medium, true AS here FROM stitched WHERE season = 2021) s
+  USING (site, medium)
+"""
+_MERGE_TEMPLATE = """,
+latest AS (
+  SELECT watershed, medium, site, ts, temp FROM (
+    SELECT *, row_number() OVER (PARTITION BY watershed, medium, site, ts
+                                 ORDER BY season DESC) AS rn
+    FROM {rows} WHERE season IN (2021, 2022, 2023))
+  WHERE rn = 1),
+stored AS (
+  SELECT watershed, medium, site, ts, max(temp) AS temp
+  FROM archive_hourly GROUP BY watershed, medium, site, ts)
+SELECT watershed, medium, site, ts,
+       CASE WHEN l.site IS NOT NULL THEN l.temp ELSE a.temp END AS temp
+FROM stored a FULL JOIN latest l USING (watershed, medium, site, ts)
+"""
+UPSERT_SQL = SEASON_ROWS_SQL + _MERGE_TEMPLATE.format(rows="season_rows")
+REBUILD_SQL = SEASON_ROWS_SQL + _MERGE_TEMPLATE.format(rows="clean_rows")
+SITE_SERIES_SQL = SEASON_CHAIN_SQL + """
+SELECT site, medium, season, strftime(ts, '%Y-%m-%d %H:%M:%S') AS DateTime,
+       strftime(ts, '%Y-%m-%d') AS Date,
+       CAST(hour(ts) AS VARCHAR) || CASE WHEN minute(ts) >= 30 THEN '.5' ELSE '' END AS Time,
+       coalesce(CAST(temp AS VARCHAR), 'NA') AS Temp
+FROM (SELECT * FROM clean_water UNION ALL SELECT * FROM clean_air)
+"""
+LATE_FILES_SQL = SEASON_CHAIN_SQL + """
+SELECT c.site, c.medium, c.season, k.closed_at, CAST(count(*) AS INTEGER) AS n_late,
+       min(f.received_at) AS first_late
+FROM candidates c JOIN (SELECT file_id, received_at FROM logger_files) f USING (file_id)
+JOIN (SELECT site, medium, season, max(decided_at) AS closed_at
+      FROM file_picks GROUP BY site, medium, season) k USING (site, medium, season)
+WHERE f.received_at > k.closed_at
+GROUP BY c.site, c.medium, c.season, k.closed_at
+"""
+SINGLE_DEPLOYMENT_SQL = SEASON_CHAIN_SQL + """
+SELECT c.site, c.medium, c.season, c.file_id, c.seq,
+       CASE WHEN o.off THEN date_trunc('hour', c.ts + INTERVAL 30 MINUTE) ELSE c.ts END AS ts,
+       CASE WHEN EXISTS (SELECT 1 FROM spans m WHERE m.site = c.site AND m.medium = c.medium
+                         AND m.season = c.season AND c.ts BETWEEN m.lo AND m.hi)
+            THEN NULL ELSE c.temp END AS temp
+FROM clipped c
+LEFT JOIN bounds b USING (site, medium, season)
+LEFT JOIN off_hour o USING (file_id)
+WHERE NOT coalesce(c.ts < b.first_valid_ts, false) AND NOT coalesce(c.ts > b.last_valid_ts, false)
+"""
+INVALID_DECISIONS_SQL = SEASON_CHAIN_SQL + """
+SELECT 'file_picks' AS source_table, p.site, p.medium, p.season, p.position, p.file_id AS ref_id,
+       'unknown_file' AS problem
+FROM picks p WHERE p.file_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM logger_files f WHERE f.file_id = p.file_id)
+UNION ALL
+SELECT 'file_picks', p.site, p.medium, p.season, p.position, p.file_id, 'wrong_series'
+FROM picks p JOIN catalog c ON c.file_id = p.file_id
+WHERE c.site IS DISTINCT FROM p.site OR c.medium <> p.medium
+UNION ALL
+SELECT 'file_picks', site, medium, season, NULL, NULL, 'unresolved_choice'
+FROM selection WHERE source = 'unresolved'
+UNION ALL
+SELECT 'splice_points', s.site, s.medium, s.season, s.position, NULL, 'no_such_splice'
+FROM splices s
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.site = s.site AND c.medium = s.medium
+                  AND c.season = s.season AND c.position = s.position)
+   OR NOT EXISTS (SELECT 1 FROM chosen c WHERE c.site = s.site AND c.medium = s.medium
+                  AND c.season = s.season AND c.position = s.position + 1)
+UNION ALL
+SELECT 'deployment_bounds', site, medium, season, NULL, NULL, 'reversed_bounds'
+FROM bounds WHERE first_valid_ts > last_valid_ts
+UNION ALL
+SELECT 'edit_marks', site, medium, season, NULL, mark_id, 'reversed_range'
+FROM edit_marks WHERE kind = 'range' AND end_ts < start_ts
 """
 
 SEASON_ORACLES: dict[str, str] = {
@@ -521,4 +628,14 @@ SEASON_ORACLES: dict[str, str] = {
     "backfill_candidates": BACKFILL_CANDIDATES_SQL,
     "fill_from_next": FILL_FROM_NEXT_SQL,
     "two_day_swing": TWO_DAY_SWING_SQL,
+    "qc_report": QC_REPORT_SQL,
+    "append_season": APPEND_SQL,
+    "append_season_evolving": APPEND_EVOLVING_SQL,
+    "site_changes": SITE_CHANGES_SQL,
+    "upsert_archive_season": UPSERT_SQL,
+    "rebuild_archive": REBUILD_SQL,
+    "write_site_series": SITE_SERIES_SQL,
+    "late_file_seasons": LATE_FILES_SQL,
+    "clean_single_deployment": SINGLE_DEPLOYMENT_SQL,
+    "invalid_decisions": INVALID_DECISIONS_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamtherm.plans import archive_jobs, downloads, partner_jobs, season_jobs
+from streamtherm.plans import archive_jobs, downloads, partner_jobs, publish, season_jobs
 from streamtherm.plans.oracles import ORACLE_SQL
 from tests.helpers import duck, duck_rows, spark_rows
 
@@ -14,6 +14,7 @@ JOBS = {
     **{name: getattr(partner_jobs, name) for name in partner_jobs.PARTNER_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.DECISION_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.SEASON_ORACLES},
+    **{name: getattr(publish, name) for name in publish.PUBLISH_ORACLES},
 }
 
 
