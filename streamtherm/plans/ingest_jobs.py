@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtherm.plans.downloads import READINGS_CHAIN_SQL
 from streamtherm.plans.study import Study
 from streamtherm.session import new_work_path
 from streamtherm.streaming import incremental, line_stream
@@ -43,3 +44,13 @@ def stream_logger_lines(spark: SparkSession, root: str, source_dir: str) -> Data
     out = new_work_path(spark, "line_stream")
     line_stream.run_line_stream(spark, source_dir, s.tables.logger_files, out)
     return line_stream.stream_readings(spark, out)
+
+
+# DuckDB statement of the loaded readings table: every reading once, with the
+# time its file was received.
+INGESTED_SQL = READINGS_CHAIN_SQL + """
+SELECT r.file_id, r.site, r.medium, r.watershed, r.seq, r.ts, r.temp, f.received_at
+FROM readings r JOIN logger_files f USING (file_id)
+"""
+
+INGEST_ORACLES: dict[str, str] = {"ingest_logger_downloads": INGESTED_SQL}

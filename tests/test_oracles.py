@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from streamtherm.plans import archive_jobs, downloads, partner_jobs, publish, season_jobs
+from streamtherm.plans import (
+    archive_jobs, downloads, ingest_jobs, partner_jobs, publish, season_jobs,
+)
 from streamtherm.plans.oracles import ORACLE_SQL
 from tests.helpers import duck, duck_rows, spark_rows
 
 JOBS = {
     **{name: getattr(downloads, name) for name in downloads.DOWNLOAD_ORACLES},
+    **{name: getattr(ingest_jobs, name) for name in ingest_jobs.INGEST_ORACLES},
     **{name: getattr(archive_jobs, name) for name in archive_jobs.ARCHIVE_ORACLES},
     **{name: getattr(partner_jobs, name) for name in partner_jobs.PARTNER_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.DECISION_ORACLES},
