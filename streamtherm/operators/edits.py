@@ -2,10 +2,8 @@
 
 Edits are small control tables (one row per decision or mark) applied to
 large series tables with joins on the series key.  Bounds have one row per
-series, so the join cannot fan out.  Range marks are gathered into one array
-per series and tested with ``exists`` — an interval join without any
-duplicate rows — while single-instant marks go through an equi-join on
-``(series, ts)``, so a series with many point marks stays cheap.
+series, so the join cannot fan out.  Marks are spans joined on series and
+calendar day, so a series with many marks stays cheap.
 """
 
 from __future__ import annotations
@@ -80,25 +78,28 @@ def mark_spans(edit_marks: DataFrame) -> DataFrame:
 def mask_edits(df: DataFrame, edit_marks: DataFrame) -> DataFrame:
     """Null the value of every reading covered by a mark; rows are kept.
 
-    Repeated marks act once and masking twice changes nothing.
+    Ranges and points are both closed spans.  Each span is listed once per
+    calendar day it covers, and rows find their spans with an equi-join on
+    series and day followed by the exact time test: an interval join whose
+    fan-out is bounded by the marks of one day, however many marks a series
+    has.  The covered ``(series, ts)`` keys are deduplicated before they are
+    joined back, so repeated marks act once and masking twice changes
+    nothing.
     """
     cols = df.columns
-    spans = mark_spans(edit_marks)
-    points = spans.where(F.col("lo") == F.col("hi")).select(
-        *SERIES, F.col("lo").alias("ts"), F.lit(True).alias("_point")).distinct()
-    ranges = (
-        spans.where(F.col("lo") < F.col("hi"))
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("lo", "hi")).alias("_ranges"))
+    day = F.to_date(F.col("ts"))
+    spans = mark_spans(edit_marks).select(
+        *SERIES, "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("_day"))
+    covered = (
+        df.select(*SERIES, "ts").withColumn("_day", day)
+        .join(spans, [*SERIES, "_day"])
+        .where((F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi")))
+        .select(*SERIES, "ts").distinct()
+        .withColumn("_masked", F.lit(True))
     )
-    in_range = F.coalesce(
-        F.exists("_ranges", lambda r: (F.col("ts") >= r["lo"]) & (F.col("ts") <= r["hi"])),
-        F.lit(False))
-    masked = F.coalesce(F.col("_point"), F.lit(False)) | in_range
     return (
-        df.join(broadcast_if_small(points), [*SERIES, "ts"], "left")
-        .join(broadcast_if_small(ranges), SERIES, "left")
-        .withColumn("temp", F.when(~masked, F.col("temp")))
+        df.join(covered, [*SERIES, "ts"], "left")
+        .withColumn("temp", F.when(F.col("_masked").isNull(), F.col("temp")))
         .select(*cols)
     )
 

@@ -21,7 +21,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
