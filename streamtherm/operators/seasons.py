@@ -158,7 +158,7 @@ def fill_time_series(clipped: DataFrame, grid: DataFrame) -> DataFrame:
     Gaps are null, off-grid readings vanish, and a slot with two different
     values appears once per value.
     """
-    files = clipped.select(*SERIES, "file_id").distinct()
+    files = broadcast_if_small(clipped.select(*SERIES, "file_id").distinct())
     values = clipped.select(*SERIES, "file_id", "ts", "temp").distinct()
     return (
         grid.join(files, SERIES)

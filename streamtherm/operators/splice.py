@@ -170,7 +170,7 @@ def stitch(kept: DataFrame, grid: DataFrame, selection: DataFrame) -> DataFrame:
     The value at a slot is the kept reading from the highest position with a
     value there (the newer logger wins); of two values in one file, the larger.
     """
-    series = selected_files(selection).select(*SERIES).distinct()
+    series = broadcast_if_small(selected_files(selection).select(*SERIES).distinct())
     return align_to_grid(
         grid.join(series, SERIES, "left_semi"),
         kept.select(*SERIES, "ts", F.col("position").alias("priority"), "temp"),
@@ -212,7 +212,8 @@ def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
         .select(*SERIES, "ts", F.lit(0).alias("priority"), "temp")
     )
     own = stitched.select(*SERIES, "ts", F.lit(1).alias("priority"), "temp")
-    filled = align_to_grid(grid.join(stitched.select(*SERIES).distinct(), SERIES, "left_semi"),
+    series = broadcast_if_small(stitched.select(*SERIES).distinct())
+    filled = align_to_grid(grid.join(series, SERIES, "left_semi"),
                            own.unionByName(donor), SERIES)
     src = stitched.select(*SERIES, "ts", F.col("temp").alias("own"))
     return (

@@ -80,17 +80,29 @@ def release_persisted() -> None:
         _PERSISTED.pop().unpersist(blocking=False)
 
 
+def cache_for_job(df: DataFrame) -> DataFrame:
+    """Keep a small derived frame that one job reads several times.
+
+    Cached blocks lost with an executor are recomputed from the (short)
+    lineage, so this is safe for small tables; long plans are cut with
+    :func:`persist_for_job` instead.  Released when the next job starts.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(df)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
 
-    The frame is persisted first so the count and the join share one
+    The frame is cached first so the count and the join share one
     computation.  Above the bound it is returned unhinted and joins with a
     shuffle.
     """
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
-    df = persist_for_job(df)
+    df = cache_for_job(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
