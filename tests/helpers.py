@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -41,10 +41,31 @@ def _norm(v):
     return v
 
 
+def _sort_key(value):
+    if isinstance(value, float):
+        value = round(value, 4)
+    if isinstance(value, tuple):
+        return tuple(_sort_key(x) for x in value)
+    return (value is None, str(value))
+
+
 def rows(records, columns) -> list[tuple]:
-    """Rows as sorted tuples with floats rounded and NaN as None."""
+    """Rows as tuples with NaN as None, sorted with floats compared to 4 places."""
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple(_sort_key(x) for x in t))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal row lists, floats equal up to rounding error."""
+    return len(got) == len(expected) and all(_close(g, e) for g, e in zip(got, expected))
 
 
 def spark_rows(df) -> list[tuple]:

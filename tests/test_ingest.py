@@ -10,7 +10,7 @@ from streamtherm.plans import downloads
 from streamtherm.session import new_work_path
 from streamtherm.streaming import incremental, line_stream
 from streamtherm.sources.tables import Tables
-from tests.helpers import spark_rows
+from tests.helpers import same_rows, spark_rows
 
 
 def _expected(spark, root):
@@ -31,7 +31,7 @@ def test_runs_with_a_stop_load_every_reading_once(spark, sf0001):
     # a rerun after everything is loaded adds nothing
     incremental.ingest_run(spark, files, lines, table_dir, last)
     got = incremental.read_readings(spark, table_dir)
-    assert spark_rows(got.drop("received_at")) == _expected(spark, sf0001)
+    assert same_rows(spark_rows(got.drop("received_at")), _expected(spark, sf0001))
     received = got.join(files.select("file_id", F.col("received_at").alias("r")), "file_id")
     assert received.where(F.col("r") != F.col("received_at")).count() == 0
     assert incremental.load_log(spark, table_dir).groupBy("file_id").count() \
@@ -54,6 +54,6 @@ def test_stream_restart_keeps_each_reading_once(spark, sf0001):
     line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out)
     got = line_stream.stream_readings(spark, out)
     assert got.count() >= first
-    assert spark_rows(got) == _expected(spark, sf0001)
+    assert same_rows(spark_rows(got), _expected(spark, sf0001))
     unparsed = line_stream.stream_unparsed(spark, out)
     assert spark_rows(unparsed) == spark_rows(downloads.unparsed_lines(spark, sf0001))

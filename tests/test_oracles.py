@@ -8,7 +8,7 @@ from streamtherm.plans import (
     archive_jobs, downloads, ingest_jobs, partner_jobs, publish, season_jobs,
 )
 from streamtherm.plans.oracles import ORACLE_SQL
-from tests.helpers import duck, duck_rows, spark_rows
+from tests.helpers import duck, duck_rows, same_rows, spark_rows
 
 JOBS = {
     **{name: getattr(downloads, name) for name in downloads.DOWNLOAD_ORACLES},
@@ -27,4 +27,4 @@ def test_query_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     got = JOBS[name](spark, root)
     expected = duck_rows(duck(root), ORACLE_SQL[name], got.columns)
-    assert spark_rows(got) == expected
+    assert same_rows(spark_rows(got), expected)
