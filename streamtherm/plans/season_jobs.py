@@ -609,7 +609,60 @@ SELECT 'edit_marks', site, medium, season, NULL, mark_id, 'reversed_range'
 FROM edit_marks WHERE kind = 'range' AND end_ts < start_ts
 """
 
+REVIEW_SLICES_SQL = SEASON_CHAIN_SQL + """,
+sides AS (
+  SELECT t.site, t.medium, t.season, t.position, 'old' AS side, c.file_id,
+         t.transition_date - 1 AS from_date, 3 * s.obs_per_day AS n_rows
+  FROM transitions t
+  JOIN chosen c ON c.site = t.site AND c.medium = t.medium AND c.season = t.season
+               AND c.position = t.position
+  JOIN series s ON s.site = t.site AND s.medium = t.medium AND s.season = t.season
+  UNION ALL
+  SELECT t.site, t.medium, t.season, t.position, 'new', c.next_file,
+         t.transition_date, 2 * s.obs_per_day
+  FROM transitions t
+  JOIN chosen c ON c.site = t.site AND c.medium = t.medium AND c.season = t.season
+               AND c.position = t.position
+  JOIN series s ON s.site = t.site AND s.medium = t.medium AND s.season = t.season)
+SELECT site, medium, season, position, side, file_id, rn, seq, ts, temp FROM (
+  SELECT d.site, d.medium, d.season, d.position, d.side, d.file_id, d.n_rows, r.seq, r.ts, r.temp,
+         row_number() OVER (PARTITION BY d.site, d.medium, d.season, d.position, d.side
+                            ORDER BY r.ts, r.seq) AS rn
+  FROM sides d JOIN readings r ON r.file_id = d.file_id AND CAST(r.ts AS DATE) >= d.from_date)
+WHERE rn <= n_rows
+"""
+BACKFILL_SQL = SEASON_CHAIN_SQL + """,
+ends AS (
+  SELECT site, medium, season, max(ts) FILTER (WHERE temp IS NOT NULL) AS last_ts,
+         max(ts) AS window_end
+  FROM stitched GROUP BY site, medium, season),
+donors AS (
+  SELECT e.site, e.medium, e.season, e.last_ts, f.file_id AS donor
+  FROM ends e
+  JOIN (SELECT site, medium, season, arg_min(file_id, (position, file_id)) AS file_id
+        FROM chosen GROUP BY site, medium, season) f
+    ON f.site = e.site AND f.medium = e.medium AND f.season = e.season + 1
+  WHERE e.last_ts IS NULL OR e.last_ts < e.window_end),
+donor_times AS (
+  SELECT d.site, d.medium, d.season, d.last_ts, r.temp,
+         CASE WHEN s.time_fix = 'truncate' THEN date_trunc('hour', r.ts)
+              WHEN s.time_fix = 'round' AND o.off THEN date_trunc('hour', r.ts + INTERVAL 30 MINUTE)
+              ELSE r.ts END AS ts
+  FROM donors d JOIN series s USING (site, medium, season)
+  JOIN readings r ON r.file_id = d.donor
+  LEFT JOIN off_hour o ON o.file_id = d.donor),
+donor_vals AS (
+  SELECT site, medium, season, ts, max(temp) AS temp FROM donor_times
+  WHERE last_ts IS NULL OR ts > last_ts GROUP BY site, medium, season, ts)
+SELECT g.site, g.medium, g.season, g.ts, coalesce(g.temp, v.temp) AS temp,
+       CASE WHEN g.temp IS NOT NULL THEN 'season' WHEN v.temp IS NOT NULL THEN 'backfill' END
+         AS source
+FROM stitched g LEFT JOIN donor_vals v USING (site, medium, season, ts)
+"""
+
 SEASON_ORACLES: dict[str, str] = {
+    "review_slices": REVIEW_SLICES_SQL,
+    "backfill_season": BACKFILL_SQL,
     "season_candidates": CANDIDATES_SQL,
     "select_files": SELECTION_SQL,
     "clip_to_season": CLIP_SQL,
