@@ -78,8 +78,14 @@ def try_parse(text: Column, pattern: str) -> Column:
 
 
 def _mdy_any_year(text: Column, pattern: str) -> Column:
-    return F.coalesce(try_parse(text, pattern.format(y="yy")),
-                      try_parse(text, pattern.format(y="yyyy")))
+    """Month/day/year text with a two- or four-digit year.
+
+    The pattern is chosen from the width of the year, so each line is parsed
+    once (a failed parse is costly: the parser signals it by an exception).
+    """
+    year = F.regexp_extract(text, r"^\d{1,2}/\d{1,2}/(\d+)", 1)
+    return F.when(F.length(year) == 2, try_parse(text, pattern.format(y="yy"))).otherwise(
+        try_parse(text, pattern.format(y="yyyy")))
 
 
 def parse_with_format(text: Column, fmt: Column) -> Column:
@@ -109,8 +115,8 @@ def parse_iso_minutes(text: Column) -> Column:
 def parse_date_and_time(date_text: Column, time_text: Column) -> Column:
     """Separate ``M/d/yy`` or ``M/d/yyyy`` date and ``H:mm`` or ``h:mm:ss AM`` time."""
     t = normalize_spacing(F.concat_ws(" ", date_text, time_text))
-    return F.coalesce(_mdy_any_year(t, MDY_PATTERNS["mdy_24h"]),
-                      _mdy_any_year(t, MDY_PATTERNS["mdy_12h_sec"]))
+    return F.when(t.rlike(r"[AaPp][Mm]$"), _mdy_any_year(t, MDY_PATTERNS["mdy_12h_sec"])).otherwise(
+        _mdy_any_year(t, MDY_PATTERNS["mdy_24h"]))
 
 
 def truncate_to_hour(ts: Column) -> Column:
