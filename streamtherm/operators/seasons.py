@@ -180,3 +180,32 @@ def late_file_seasons(candidates: DataFrame, files: DataFrame, file_picks: DataF
              F.min("received_at").alias("first_late"))
         .select(*SERIES, "closed_at", "n_late", "first_late")
     )
+
+
+def clip_to_first_season(readings: DataFrame, begin: str = "06-01", end: str = "08-31") -> DataFrame:
+    """Each file's readings in the season that starts in the year of its first reading.
+
+    The window runs from ``begin`` (``MM-dd``) of that year to ``end`` of the
+    next, both days included; a file left with fewer than two readings is
+    skipped.  Hours are labelled 1-24, midnight being 24 of the same date.
+    This is the single-file cleaning of sites that have one download a
+    season, where no reviewer picks files.  Per-file windows and counts are
+    small tables joined back after a size check, so readings are not
+    shuffled for them.
+    """
+    first_year = F.year(F.min("ts"))
+    windows = broadcast_if_small(
+        readings.groupBy("file_id").agg(first_year.alias("_y")).select(
+            "file_id",
+            season_start(F.col("_y"), F.lit(begin)).alias("_from"),
+            season_end(F.col("_y"), F.lit(end)).alias("_to")))
+    day = F.to_date("ts")
+    kept = (readings.join(windows, "file_id")
+            .where((day >= F.col("_from")) & (day <= F.col("_to")))
+            .drop("_from", "_to"))
+    enough = broadcast_if_small(
+        kept.groupBy("file_id").count().where(F.col("count") > 1).select("file_id"))
+    hour = F.hour("ts")
+    return kept.join(enough, "file_id", "left_semi").select(
+        "file_id", "site", "medium", "seq", "ts", day.alias("date"),
+        F.when(hour == 0, 24).otherwise(hour).alias("hour"), "temp")

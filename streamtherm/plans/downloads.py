@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtherm.operators import catalog as cat
-from streamtherm.operators import normalize, quality, resample
+from streamtherm.operators import normalize, quality, resample, seasons
 from streamtherm.plans.study import Study
 from streamtherm.sources import logger_text
 
@@ -82,6 +82,12 @@ def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     return resample.deduplicate_readings(Study(spark, root).readings)
 
 
+def clip_to_first_season(spark: SparkSession, root: str) -> DataFrame:
+    """Single-file cleaning window: each file from June 1 of its first year to August 31
+    of the next, hours labelled 1-24, files with under two readings skipped."""
+    return seasons.clip_to_first_season(Study(spark, root).readings)
+
+
 def compare_loggers(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of overlapping files of one series."""
     return quality.compare_loggers(Study(spark, root).readings)
@@ -339,7 +345,18 @@ FROM m a JOIN m b ON a.site = b.site AND a.medium = b.medium AND a.ts = b.ts AND
 GROUP BY a.site, a.medium, a.file_id, b.file_id
 """
 
+FIRST_SEASON_SQL = READINGS_CHAIN_SQL + """,
+first_year AS (SELECT file_id, year(min(ts)) AS y FROM readings GROUP BY file_id),
+kept AS (
+  SELECT r.* FROM readings r JOIN first_year f USING (file_id)
+  WHERE CAST(r.ts AS DATE) BETWEEN make_date(f.y, 6, 1) AND make_date(f.y + 1, 8, 31))
+SELECT file_id, site, medium, seq, ts, CAST(ts AS DATE) AS date,
+       CAST(CASE WHEN hour(ts) = 0 THEN 24 ELSE hour(ts) END AS INTEGER) AS hour, temp
+FROM kept WHERE file_id IN (SELECT file_id FROM kept GROUP BY file_id HAVING count(*) > 1)
+"""
+
 DOWNLOAD_ORACLES: dict[str, str] = {
+    "clip_to_first_season": FIRST_SEASON_SQL,
     "truncate_to_hour": TRUNCATED_SQL,
     "round_to_hour": ROUNDED_SQL,
     "assign_time_slots": SLOTS_SQL,
