@@ -20,6 +20,9 @@ from streamtherm.session import broadcast_if_small
 ARCHIVE_COLUMNS = ["watershed", "medium", "site", "ts", "temp"]
 SLOT = ["watershed", "medium", "site", "ts"]
 PARTITIONS = ["watershed", "medium", "water_year"]
+# Order the archive is written in: range partitioning on it gives each task a
+# contiguous run of slots (few files per partition) and splits hot watersheds.
+WRITE_ORDER = [*PARTITIONS, "site", "ts"]
 # Largest number of site columns a wide table may get (Spark's pivot limit).
 MAX_PIVOT_SITES = 10_000
 
@@ -76,12 +79,25 @@ def _merge_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _write_partitions(merged: DataFrame, path: str, touched_only: bool = False) -> None:
+    """Write merged slots partitioned by watershed, medium and water year.
+
+    The rows are checkpointed first: the write then reads them from the
+    checkpoint folder (never from files it replaces), and the range
+    partitioning samples the checkpoint instead of recomputing the merge.
+    """
+    merged = merged.checkpoint(eager=True)
+    writer = merged.repartitionByRange(*WRITE_ORDER).write.mode("overwrite")
+    if touched_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PARTITIONS).parquet(path)
+
+
 def write_archive(archive: DataFrame, path: str) -> None:
     """Write an archive as the table at ``path``, one row per slot."""
     rows = archive.select(*SLOT, F.lit(None).cast("int").alias("season"),
                           F.lit(False).alias("incoming"), "temp")
-    (_merge_rows(rows).repartition(*PARTITIONS)
-     .write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path))
+    _write_partitions(_merge_rows(rows), path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -92,9 +108,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def upsert_season(spark: SparkSession, path: str, season_rows: DataFrame) -> None:
     """Merge season rows (``watershed, medium, site, season, ts, temp``) into the table.
 
-    Only the partitions the season touches are read and rewritten.  The merged
-    rows are checkpointed to the session's checkpoint folder before the write,
-    which cuts the plan's dependency on the files being replaced.
+    Only the partitions the season touches are read and rewritten.
     """
     incoming = season_rows.select(*SLOT, "season", F.lit(True).alias("incoming"), "temp") \
         .withColumn("water_year", water_year(F.col("ts")))
@@ -104,10 +118,8 @@ def upsert_season(spark: SparkSession, path: str, season_rows: DataFrame) -> Non
         .join(touched, PARTITIONS, "left_semi")
         .select(*SLOT, "season", F.lit(False).alias("incoming"), "temp", "water_year")
     )
-    merged = _merge_rows(stored.unionByName(incoming).drop("water_year"))
-    merged = merged.repartition(*PARTITIONS).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(path))
+    _write_partitions(_merge_rows(stored.unionByName(incoming).drop("water_year")), path,
+                      touched_only=True)
 
 
 def site_matrix(long_rows: DataFrame, keys: Sequence[str], sites: Sequence[str]) -> DataFrame:
