@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.operators import catalog as cat
 from streamtherm.operators import decisions, edits, partner, seasons, splice
-from streamtherm.session import persist_for_job, prepare, release_persisted
+from streamtherm.session import persist_for_job, prepare
 from streamtherm.sources import logger_text
 from streamtherm.sources.tables import Tables
 
@@ -26,7 +26,6 @@ class Study:
     """Lazily built frames over the tables in one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        release_persisted()
         self.spark = prepare(spark)
         self.tables = Tables(spark, root)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +57,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "streamtherm", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-# Frames this process persisted for reuse within one job; released when the
-# next job starts (a released frame is recomputed if still used, never wrong).
-_PERSISTED: list[DataFrame] = []
-
-
 def persist_for_job(df: DataFrame) -> DataFrame:
     """Materialize a frame that one job reads several times.
 
@@ -74,12 +68,6 @@ def persist_for_job(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def release_persisted() -> None:
-    """Unpersist every frame persisted by earlier jobs of this process."""
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist(blocking=False)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
 
