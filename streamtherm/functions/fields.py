@@ -12,9 +12,13 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_NUMBER_PATTERN = r"^\d+$"
 
 
+# White space characters trimmed from field ends (those of the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_ws(col: Column) -> Column:
     """Trim white space, including carriage returns, from both ends."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def split_fields(line: Column) -> Column:
@@ -23,7 +27,7 @@ def split_fields(line: Column) -> Column:
     Quotes are removed and the line's outer white space trimmed; the split on
     a comma with its surrounding white space trims every inner field end.
     """
-    return F.split(trim_ws(F.regexp_replace(line, '"', "")), r"\s*,\s*")
+    return F.split(trim_ws(F.translate(line, '"', "")), r"\s*,\s*")
 
 
 def header_names(line: Column) -> Column:
