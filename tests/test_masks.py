@@ -13,6 +13,7 @@ def test_marks_blank_covered_slots_once(spark):
     slots = [("AB7", "water", 2022, START + dt.timedelta(hours=h), float(h)) for h in range(96)]
     series = spark.createDataFrame(
         slots, "site string, medium string, season int, ts timestamp_ntz, temp double")
+
     def at(h):
         return START + dt.timedelta(hours=h)
 
