@@ -158,41 +158,40 @@ def may_link(percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose exact overlap reaches the threshold."""
+    """Roots of the pairs (a, b) whose exact overlap reaches the threshold, in both directions."""
     side = lambda k: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("shared").alias(f"s_{k}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return (both.withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
-            .where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b"))
+    links = (both.withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
+             .where(f"100 * common >= {percent} * (n_a + n_b - common)"))
+    return links.selectExpr("inline(array(struct(root_a as a, root_b as b), struct(root_b as a, root_a as b)))")
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of every set that links with another one."""
+    """(set_id, root) of every set that shares a prefix n-gram; linked sets have one root."""
+    order = lambda column: F.xxhash64(F.col(column))
     entries = (sets.select("set_id", "n", "unique", "parity", F.posexplode("prefix").alias("at", "shingle"))
                .withColumn("place", F.col("unique") + F.col("at")).drop("at"))
-    roots = None
-    for turn in range(STAR_ROUNDS + 1):
-        now = entries.withColumn("root", F.col("set_id"))
-        if roots is not None:
-            now = stored(entries.join(roots, F.col("set_id") == F.col("node"), "left")
-                         .withColumn("root", F.coalesce("root", "set_id")).drop("node"), "entries")
-        if turn < STAR_ROUNDS:
-            draw = F.xxhash64("set_id", F.lit(turn), *(["shingle"] if turn else []))
-            centre = (now.groupBy("shingle").agg(F.min(F.struct(draw.alias("draw"), "set_id", "root")).alias("c"))
-                      .select("shingle", F.col("c.set_id").alias("centre"), F.col("c.root").alias("centre_root")))
-            pairs = now.join(centre, "shingle").where("root <> centre_root").select(
-                F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct()
-        else:
-            groups = now.groupBy("shingle", "root").count()
-            main = groups.groupBy("shingle").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-            rest = now.join(main.where("groups > 1"), "shingle").where("root <> main.root").drop("main", "groups")
-            pairs = rest.alias("x").join(now.alias("y"), (F.expr("x.shingle = y.shingle and x.root <> y.root"))
-                                         & may_link(percent)).select(
-                F.expr("greatest(x.set_id, y.set_id)").alias("a"), F.expr("least(x.set_id, y.set_id)").alias("b")).distinct()
-        links = verified(pairs, sets, percent)
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = components(links, steps=1 if turn < STAR_ROUNDS else None)
-    return roots
+    roots = sets.select("set_id", F.col("set_id").alias("root"))
+    for turn in range(STAR_ROUNDS):
+        now = entries.select("set_id", "shingle").join(roots, "set_id")
+        draw = F.xxhash64("set_id", "shingle", F.lit(turn)) if turn else order("set_id")
+        centre = (now.groupBy("shingle").agg(F.min(F.struct(draw.alias("draw"), "set_id", "root")).alias("c"))
+                  .select("shingle", F.col("c.set_id").alias("b"), F.col("c.root").alias("root_b")))
+        pairs = (now.join(centre, "shingle").where("root <> root_b")
+                 .select(F.col("set_id").alias("a"), F.col("root").alias("root_a"), "b", "root_b").distinct())
+        up = (verified(pairs, sets, percent).groupBy(F.col("a").alias("root"))
+              .agg(F.min(F.struct(order("b").alias("order"), "b")).alias("up")))
+        roots = stored(roots.join(up, "root", "left").select(
+            "set_id", F.when(F.col("up.order") < order("root"), F.col("up.b")).otherwise(F.col("root")).alias("root")), "roots")
+    now = stored(entries.join(roots, "set_id"), "entries")
+    groups = now.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+    rest = now.join(groups.where("groups > 1"), "shingle").where("root <> main.root")
+    pairs = rest.alias("x").join(now.alias("y"), F.expr("x.shingle = y.shingle and x.root <> y.root") & may_link(percent))
+    pairs = pairs.selectExpr("x.set_id as a", "x.root as root_a", "y.set_id as b", "y.root as root_b").distinct()
+    joined = components(verified(pairs, sets, percent)).withColumnRenamed("root", "top")
+    return roots.join(joined, F.col("root") == F.col("node"), "left").select(
+        "set_id", F.coalesce("top", "root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -208,8 +207,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     total = texts.groupBy("set_id").agg(F.max("n_shingles").alias("n")).agg(F.sum("n")).first()[0] or 0
     sets = stored(shared_ngrams(docs, size, percent, 1 + total // BUCKET_ITEMS), "sets")
     roots = linked_sets(sets, percent)
-    rooted = (texts.join(roots, F.col("set_id") == F.col("node"), "left")
-              .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")))
+    rooted = texts.join(roots, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     named = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(named, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
