@@ -146,6 +146,13 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> Trees:
     return grow(statistics(texts)[1], label.astype(float))
 
 
+def judged(column: pa.Array, trees: Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's COUNTS, whether it fails the plain limits, and its probability of being good."""
+    counts, x = statistics(column)
+    failed = (counts[:, 0] < LEAST_WORDS) | (100 * counts[:, 4] > MOST_REPEATED * counts[:, 0])
+    return counts, failed, probabilities(x, trees)
+
+
 def apply_rules(docs: DataFrame, trees: Trees, keep_from: float = KEEP_FROM) -> DataFrame:
     """``docs`` with the COUNTS of each text, ``base_failed``, ``rule_score`` and ``kept``.
 
@@ -156,9 +163,7 @@ def apply_rules(docs: DataFrame, trees: Trees, keep_from: float = KEEP_FROM) ->
     """
     def ruled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts, x = statistics(batch.column("text"))
-            failed = (counts[:, 0] < LEAST_WORDS) | (100 * counts[:, 4] > MOST_REPEATED * counts[:, 0])
-            score = probabilities(x, trees)
+            counts, failed, score = judged(batch.column("text"), trees)
             new = [*counts.T, failed, score, ~failed & (score >= keep_from)]
             yield pa.record_batch([*batch.columns, *map(pa.array, new)], schema.names)
 
@@ -167,3 +172,13 @@ def apply_rules(docs: DataFrame, trees: Trees, keep_from: float = KEEP_FROM) ->
                          StructField("base_failed", BooleanType()), StructField("rule_score", DoubleType()),
                          StructField("kept", BooleanType())])
     return kept.mapInArrow(ruled, schema)
+
+
+def keep_by_rules(docs: DataFrame, trees: Trees, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs``, unchanged, that the rules keep."""
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, failed, score = judged(batch.column("text"), trees)
+            yield batch.filter(pa.array(~failed & (score >= keep_from)))
+
+    return docs.mapInArrow(passed, docs.schema)

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtherm.llm.boosted_rules import COUNTS, apply_rules, fit_rules
 from streamtherm.llm.jaccard_join import near_duplicates
 from streamtherm.llm.labelled import held_out
 from streamtherm.llm.line_crf import fit_line_model, score_quality
+from streamtherm.llm.packing import pack_documents
+from streamtherm.llm.token_counts import count_tokens
+from streamtherm.llm.token_files import read_tokens, write_tokens
+from streamtherm.session import new_work_path
 
 GOOD_FROM = 0.3
 
@@ -18,6 +26,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is good, learned from the labels that aren't held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -36,3 +49,32 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to Parquet files and sum up what is read back."""
+    path = new_work_path(spark, "tokens")
+    write_tokens(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            raw, at = memoryview(ids.values.to_numpy()).cast("B"), ids.offsets.to_pylist()
+            sums = [crc32(raw[4 * a: 4 * b]) for a, b in zip(at, at[1:])]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_tokens(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document's source, language and every line of its text."""
+    return count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                        ["source", "lang", "text"])

@@ -184,3 +184,12 @@ def score_quality(docs: DataFrame, model: LineModel, score: str = "score") -> Da
     kept = docs.drop(score)
     schema = StructType([*kept.schema.fields, StructField(score, DoubleType())])
     return kept.mapInArrow(scored, schema)
+
+
+def keep_good_texts(docs: DataFrame, model: LineModel, least: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores ``least`` or more."""
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(scores(batch.column("text"), model) >= least))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -62,15 +62,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def runs(inside: np.ndarray, offsets: np.ndarray) -> Spans:
-    """Maximal runs of marked bytes that don't cross from one text to the next."""
+def runs(inside: np.ndarray, offsets: np.ndarray, breaks: np.ndarray | None = None) -> Spans:
+    """Maximal runs of marked bytes that cross neither from one text to the next nor a break."""
     if not len(inside):
         return Spans(*(np.zeros(0, np.int64) for _ in range(3)))
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    cuts = offsets[1:-1]
+    cuts = offsets[1:-1] if breaks is None else np.concatenate([offsets[1:-1], breaks])
     cuts = cuts[(cuts > 0) & (cuts < len(inside))]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
