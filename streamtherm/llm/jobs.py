@@ -15,8 +15,10 @@ from streamtherm.llm.jaccard_join import near_duplicates
 from streamtherm.llm.labelled import held_out
 from streamtherm.llm.line_crf import fit_line_model, score_quality
 from streamtherm.llm.packing import pack_documents
+from streamtherm.llm.piece_tokens import encode_pieces
 from streamtherm.llm.token_counts import count_tokens
 from streamtherm.llm.token_files import read_tokens, write_tokens
+from streamtherm.llm.topk_search import top_k, whole_numbers
 from streamtherm.session import new_work_path
 
 GOOD_FROM = 0.3
@@ -78,3 +80,18 @@ def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document's source, language and every line of its text."""
     return count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
                         ["source", "lang", "text"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of highest inner product with every fiftieth one, in steps of 1/256."""
+    vectors = table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector"))
+    return top_k(vectors.where("id % 50 = 0"), vectors, 5).withColumnRenamed("id", "vec_id")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    pieces = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return pieces.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.crc32("ids").alias("ids_crc32"), "parity", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -16,8 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # text handled at once; a longer single text is a slice of its own
-CHUNK = 1 << 20  # bytes hashed at once
+SLICE_BYTES = 1 << 20  # text handled at once; a longer single text is a slice of its own
+CHUNK = 1 << 18  # bytes hashed at once
 
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False

@@ -16,14 +16,19 @@ import pyarrow as pa
 
 from streamtherm.llm.text_arrays import WORD_BYTE, Spans, counts_in, runs, span_hashes, utf8
 
-KEPT_WORDS = 1_000_000  # distinct words a worker remembers
+KEPT_WORDS = 250_000  # distinct words in each of the two halves of a worker's memory
+KEPT_BYTES = 256  # ids of longer strings aren't remembered
 LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
 MARK[list(b".,;:!?*$%&#")] = True
 
 
 class WordEncoder:
-    """Remembers the ids of each word by its 64-bit hash."""
+    """Remembers the ids of words by their 64-bit hash.
+
+    Words go to ``known``.  When that is full it becomes ``older``, and words that aren't met again
+    before it is full once more are forgotten.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -31,6 +36,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -51,13 +57,17 @@ class WordEncoder:
         distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
+            self.known, self.older = {}, self.known
+        parts = [self.known.get(k) for k in keys]
+        missing = [i for i, part in enumerate(parts) if part is None]
+        for i in missing:
+            parts[i] = self.older.get(keys[i])
+        new = [i for i in missing if parts[i] is None]
         raw = data.tobytes()
         strings = [raw[a:b].decode() for a, b in zip(spans.start[first[new]].tolist(), spans.end[first[new]].tolist())]
         for i, ids in zip(new, self.ids_of(strings)):
-            self.known[keys[i]] = ids
-        parts = [self.known[k] for k in keys]
+            parts[i] = ids
+        self.known.update((keys[i], parts[i]) for i in missing if len(parts[i]) <= KEPT_BYTES)
         pool = np.frombuffer(b"".join(parts), np.uint32)
         size = np.array([len(p) >> 2 for p in parts], np.int64)
         begin = np.cumsum(size) - size
