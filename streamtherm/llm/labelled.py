@@ -25,7 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select(
         "doc_id", F.col(label).cast("int").alias("label"))
     share = min(1.0, 1.1 * rows / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30))).limit(rows)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30))
+    drawn = known.where(draw < int(share * (1 << 30))).orderBy(draw, "doc_id").limit(rows)
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
             .join(F.broadcast(drawn), "doc_id").select("text", "label"))
 
