@@ -106,10 +106,9 @@ def parse_with_format(text: Column, fmt: Column) -> Column:
 
 
 def parse_iso_minutes(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm[:ss]`` with the seconds dropped."""
-    t = normalize_spacing(text)
-    with_sec = F.date_trunc("minute", try_parse(t, ISO_PATTERNS["iso_sec"])).cast("timestamp_ntz")
-    return F.coalesce(with_sec, try_parse(t, ISO_PATTERNS["iso"]))
+    """``yyyy-MM-dd HH:mm:ss`` with the seconds dropped; text without seconds gives null."""
+    parsed = try_parse(normalize_spacing(text), ISO_PATTERNS["iso_sec"])
+    return F.date_trunc("minute", parsed).cast("timestamp_ntz")
 
 
 def parse_date_and_time(date_text: Column, time_text: Column) -> Column:

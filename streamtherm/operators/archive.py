@@ -23,8 +23,6 @@ PARTITIONS = ["watershed", "medium", "water_year"]
 # Order the archive is written in: range partitioning on it gives each task a
 # contiguous run of slots (few files per partition) and splits hot watersheds.
 WRITE_ORDER = [*PARTITIONS, "site", "ts"]
-# Largest number of site columns a wide table may get (Spark's pivot limit).
-MAX_PIVOT_SITES = 10_000
 
 
 def with_registry_watershed(season_rows: DataFrame, site_registry: DataFrame) -> DataFrame:
@@ -122,15 +120,33 @@ def upsert_season(spark: SparkSession, path: str, season_rows: DataFrame) -> Non
                       touched_only=True)
 
 
-def site_matrix(long_rows: DataFrame, keys: Sequence[str], sites: Sequence[str]) -> DataFrame:
-    """Wide table: one row per ``keys`` and slot, one value column per site.
+def with_seasons(archive: DataFrame, season_rows: DataFrame) -> DataFrame:
+    """Archive and season rows together, one row per slot, the latest season winning."""
+    stored = archive.select(*SLOT, F.lit(None).cast("int").alias("season"), F.lit(False).alias("incoming"), "temp")
+    new = season_rows.select(*SLOT, F.col("season").cast("int"), F.lit(True).alias("incoming"), "temp")
+    return _merge_rows(stored.unionByName(new)).select(*ARCHIVE_COLUMNS)
 
-    ``sites`` fixes the columns (sorted); at most one value per site and slot
-    is expected, and the largest is taken if a slot holds several.
+
+def select_sites(archive: DataFrame, shortlist: Sequence[str] | None = None) -> DataFrame:
+    """All rows of the series that have a value; with a ``shortlist``, of listed sites only."""
+    if shortlist is not None:
+        archive = archive.where(F.col("site").isin(list(shortlist)))
+    series = ["watershed", "medium", "site"]
+    known = archive.where(F.col("temp").isNotNull()).select(*series).distinct()
+    return archive.join(known, series, "left_semi").select(*ARCHIVE_COLUMNS)
+
+
+def site_matrix(long_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Wide tables, one for each value of ``keys``: a row per slot with a value per site.
+
+    ``sites`` names the table's sites in order, and ``temps`` has their values
+    at the slot, null for gaps.  A table's width follows its own sites, so
+    there is no limit on their number.  Of several values the largest counts.
     """
-    sites = sorted(set(sites))
-    if len(sites) > MAX_PIVOT_SITES:
-        raise ValueError(f"{len(sites)} site columns exceed the limit of {MAX_PIVOT_SITES}")
-    return (
-        long_rows.groupBy(*keys, "ts").pivot("site", sites).agg(F.max("temp"))
-    )
+    cells = long_rows.groupBy(*keys, "ts", "site").agg(F.max("temp").alias("temp"))
+    rows = cells.groupBy(*keys, "ts").agg(
+        F.map_from_entries(F.collect_list(F.struct("site", "temp"))).alias("_cells"))
+    tables = long_rows.groupBy(*keys).agg(F.sort_array(F.collect_set("site")).alias("sites"))
+    return rows.join(tables, list(keys)).select(
+        *keys, "ts", "sites",
+        F.transform("sites", lambda site: F.try_element_at(F.col("_cells"), site)).alias("temps"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtherm.operators import edits, normalize, quality
+from streamtherm.operators import archive, edits, normalize, quality
 from streamtherm.operators.seasons import slot_grid
 from streamtherm.operators.splice import align_to_grid
 from streamtherm.plans.study import Study
@@ -23,6 +23,11 @@ def add_water_year(spark: SparkSession, root: str) -> DataFrame:
     return normalize.add_water_year(Study(spark, root).tables.archive_hourly)
 
 
+def select_sites(spark: SparkSession, root: str, shortlist: list[str] | None = None) -> DataFrame:
+    """Archive rows of the series that have a value, of all sites or a shortlist."""
+    return archive.select_sites(Study(spark, root).tables.archive_hourly, shortlist)
+
+
 def drop_retired_sites(spark: SparkSession, root: str) -> DataFrame:
     """Archive rows without retired sites."""
     t = Study(spark, root).tables
@@ -166,7 +171,14 @@ SELECT g.watershed, g.medium, g.site, g.ts, v.temp
 FROM grid g LEFT JOIN vals v USING (watershed, medium, site, ts)
 """
 
+SELECTED_SITES_SQL = """
+SELECT a.* FROM archive_hourly a
+WHERE EXISTS (SELECT 1 FROM archive_hourly b WHERE b.watershed = a.watershed AND b.medium = a.medium
+              AND b.site = a.site AND b.temp IS NOT NULL)
+"""
+
 ARCHIVE_ORACLES: dict[str, str] = {
+    "select_sites": SELECTED_SITES_SQL,
     "add_water_year": WATER_YEAR_SQL,
     "drop_retired_sites": ACTIVE_SITES_SQL,
     "trim_to_observed": OBSERVED_SPAN_SQL,

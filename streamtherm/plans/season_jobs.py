@@ -10,7 +10,7 @@ from streamtherm.operators import validation
 from streamtherm.operators.normalize import round_if_off_hour
 from streamtherm.plans.downloads import READINGS_CHAIN_SQL
 from streamtherm.plans.study import SERIES, Study
-from streamtherm.session import new_work_path
+from streamtherm.session import new_work_path, persist_for_job
 from streamtherm.sinks import files as sinks
 
 # Season whose cleaned series are appended to the archive by the append jobs.
@@ -64,9 +64,11 @@ def stitch_season(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_season(spark: SparkSession, root: str) -> DataFrame:
-    """Series tails completed from the first file of the following season."""
+    """Cleaned seasons whose tails are completed from the first file of the following season."""
     s = Study(spark, root)
-    return splice.backfill_season(s.stitched, s.grid, s.selection, s.readings, s.windows)
+    blanked = edits.blank_out_of_bounds(s.stitched, s.tables.deployment_bounds)
+    cleaned = persist_for_job(edits.mask_edits(blanked, s.tables.edit_marks))
+    return splice.backfill_season(cleaned, s.grid, s.selection, s.readings, s.windows)
 
 
 def trim_deployment(spark: SparkSession, root: str) -> DataFrame:
@@ -182,17 +184,16 @@ def write_site_series(spark: SparkSession, root: str) -> DataFrame:
     return rows.drop("ts")
 
 
-def _site_codes(s: Study) -> list[str]:
-    """Registered site codes, the columns of wide tables (a bounded dimension)."""
-    rows = s.tables.site_registry.select("site").distinct().limit(archive.MAX_PIVOT_SITES + 1)
-    return [r.site for r in rows.collect()]
+def _all_slots(s: Study) -> DataFrame:
+    """Cleaned seasons on every slot of their grid, with the registry watershed."""
+    slot = [*SERIES, "ts"]
+    rows = s.stitched.select(*slot).join(s.stacked.select(*slot, "temp"), slot, "left")
+    return archive.with_registry_watershed(rows, s.tables.site_registry)
 
 
 def site_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Wide table per watershed, medium and season: one column per site."""
-    s = Study(spark, root)
-    rows = archive.with_registry_watershed(s.stacked, s.tables.site_registry)
-    return archive.site_matrix(rows, ["watershed", "medium", "season"], _site_codes(s))
+    """Wide table per watershed, medium and season: a row per grid slot, a value per site."""
+    return archive.site_matrix(_all_slots(Study(spark, root)), ["watershed", "medium", "season"])
 
 
 def append_season(spark: SparkSession, root: str) -> DataFrame:
@@ -244,15 +245,15 @@ def rebuild_archive(spark: SparkSession, root: str) -> DataFrame:
 def write_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Writes annual and all-years wide tables per watershed and medium.
 
-    Returns the annual table.
+    The all-years tables hold the archive and every cleaned season.  Returns
+    the annual tables.
     """
     s = Study(spark, root)
-    sites = _site_codes(s)
     out = new_work_path(spark, "matrix")
-    annual = archive.site_matrix(s.season_rows(s.stacked, seasons.DEFAULT_SEASONS),
-                                 ["watershed", "medium", "season"], sites)
+    rows = _all_slots(s)
+    annual = archive.site_matrix(rows, ["watershed", "medium", "season"])
     sinks.write_matrix(annual, out + "/annual", ["watershed", "medium", "season"])
-    all_years = archive.site_matrix(s.tables.archive_hourly, ["watershed", "medium"], sites)
+    all_years = archive.site_matrix(archive.with_seasons(s.tables.archive_hourly, rows), ["watershed", "medium"])
     sinks.write_matrix(all_years, out + "/all_years", ["watershed", "medium"])
     return annual
 
@@ -632,10 +633,13 @@ SELECT site, medium, season, position, side, file_id, rn, seq, ts, temp FROM (
 WHERE rn <= n_rows
 """
 BACKFILL_SQL = SEASON_CHAIN_SQL + """,
+cleaned AS (
+  SELECT g.site, g.medium, g.season, g.ts, m.temp
+  FROM stitched g LEFT JOIN masked m USING (site, medium, season, ts)),
 ends AS (
   SELECT site, medium, season, max(ts) FILTER (WHERE temp IS NOT NULL) AS last_ts,
          max(ts) AS window_end
-  FROM stitched GROUP BY site, medium, season),
+  FROM cleaned GROUP BY site, medium, season),
 donors AS (
   SELECT e.site, e.medium, e.season, e.last_ts, f.file_id AS donor
   FROM ends e
@@ -657,7 +661,7 @@ donor_vals AS (
 SELECT g.site, g.medium, g.season, g.ts, coalesce(g.temp, v.temp) AS temp,
        CASE WHEN g.temp IS NOT NULL THEN 'season' WHEN v.temp IS NOT NULL THEN 'backfill' END
          AS source
-FROM stitched g LEFT JOIN donor_vals v USING (site, medium, season, ts)
+FROM cleaned g LEFT JOIN donor_vals v USING (site, medium, season, ts)
 """
 
 SEASON_ORACLES: dict[str, str] = {

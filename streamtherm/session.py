@@ -81,16 +81,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     df = persist_for_job(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files yield fewer tasks than cores.
-
-    Large inputs already split into many tasks and are returned as they are
-    (no shuffle); a small input stored as one or two row groups would
-    otherwise be parsed by one or two tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

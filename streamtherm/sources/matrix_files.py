@@ -1,9 +1,8 @@
 """Reader of wide site matrices written as CSV, back into long form.
 
-A matrix folder holds one CSV per key (``watershed=.../medium=.../...``)
-with ``DateTime, Date, Time`` and one value column per site, ``NA`` for
-gaps.  Reading it back is an ``unpivot`` of the site columns: one row per
-key, slot and site with a value.
+A matrix folder holds files per key (``watershed=.../medium=.../...``) with
+a header of ``DateTime,Date,Time`` and the sites, and ``NA`` for gaps.  Sites
+differ from file to file, so each file's rows are joined to its own header.
 """
 
 from __future__ import annotations
@@ -13,25 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Columns of a matrix file that are not sites.
-TIME_COLUMNS = ("DateTime", "Date", "Time")
+from streamtherm.sinks.files import MATRIX_TIMES
 
 
 def read_site_matrix(spark: SparkSession, path: str, key_cols: Sequence[str] = ()) -> DataFrame:
     """Long rows ``key_cols..., site, ts, temp`` of the matrix files under ``path``.
 
-    Every field is read as text and converted explicitly; gaps (``NA``) give
-    no row.  The key columns come from the folder names.
+    Gaps give no row.  The key columns come from the folder names.
     """
-    wide = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    keys = list(key_cols)
-    sites = [c for c in wide.columns if c not in (*TIME_COLUMNS, *keys)]
-    if not sites:
-        return wide.select(*keys, F.lit(None).cast("string").alias("site"),
-                           F.lit(None).cast("timestamp_ntz").alias("ts"),
-                           F.lit(None).cast("double").alias("temp")).limit(0)
-    long = wide.unpivot([*keys, "DateTime"], [F.col(f"`{s}`") for s in sites], "site", "value")
-    return long.where(F.col("value").isNotNull()).select(
-        *keys, "site",
-        F.to_timestamp_ntz("DateTime", F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-        F.col("value").cast("double").alias("temp"))
+    fields = F.split("value", ",", -1)
+    before = len(MATRIX_TIMES.split(","))
+    lines = spark.read.text(path).select("*", F.col("_metadata.file_path").alias("file"))
+    is_head = F.col("value").startswith(MATRIX_TIMES)
+    heads = lines.where(is_head).select("file", fields.alias("names"))
+    rows = lines.where(~is_head).select(*key_cols, "file", fields.alias("cells"))
+    cells = rows.join(heads, "file").select(
+        *key_cols, F.col("cells")[0].alias("time"),
+        F.explode(F.slice(F.arrays_zip("names", "cells"), F.lit(before + 1), F.size("names"))).alias("cell"))
+    return cells.where("cell.cells <> 'NA'").select(
+        *key_cols, F.col("cell.names").alias("site"),
+        F.to_timestamp_ntz("time", F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
+        F.col("cell.cells").cast("double").alias("temp"))

@@ -38,6 +38,21 @@ def test_runs_with_a_stop_load_every_reading_once(spark, sf0001):
         .where(F.col("count") > 1).count() == 0
 
 
+def test_a_run_stopped_within_its_log_entry_is_loaded_again(spark, sf0001):
+    t = Tables(spark, sf0001)
+    table_dir = new_work_path(spark, "test_half_logged")
+    last = t.logger_files.agg(F.max("received_at")).first()[0]
+    run = incremental.ingest_run(spark, t.logger_files, t.logger_lines, table_dir, last, stop_before_commit=True)
+    # half of the log entry's rows are there, but not the marker that ends it
+    half = t.logger_files.where("file_id % 2 = 0").select("file_id", "received_at", F.lit(run).alias("run_id"))
+    option = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    half.write.option(option, "false").parquet(os.path.join(table_dir, "loaded", run))
+    assert incremental.load_log(spark, table_dir).count() == 0
+    incremental.ingest_run(spark, t.logger_files, t.logger_lines, table_dir, last)
+    got = incremental.read_readings(spark, table_dir).drop("received_at")
+    assert same_rows(spark_rows(got), _expected(spark, sf0001))
+
+
 def test_stream_restart_keeps_each_reading_once(spark, sf0001):
     t = Tables(spark, sf0001)
     source = new_work_path(spark, "test_arriving_lines")
