@@ -8,6 +8,7 @@ distinct word is encoded once, and its ids can be compared with those of the sen
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -131,15 +132,19 @@ class PieceEncoder(WordEncoder):
         self.differ: set[int] = set()
         inner = any(MARKER in p.lstrip(MARKER) for p in model.pieces)
         self.by_word = model.dummy_prefix and not inner  # else a piece may reach into the next word
+        self.dummy_prefix = model.dummy_prefix
+        said = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARKER, " ").encode()
+                for p, kind in zip(model.pieces, model.kinds)]
+        self.said, self.sizes = np.frombuffer(b"".join(said), np.uint8), np.array([len(x) for x in said], np.int64)
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
-        found = [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         wanted = self.checker.encode(texts, num_threads=1)
-        wrong = [t for t, ids, own in zip(texts, found, wanted) if ids != np.array(own, np.uint32).tobytes()]
+        wrong = [t for t, ids, own in zip(texts, found, wanted) if ids != own]
         if wrong:
             data, offsets = utf8(pa.array(wrong))
             self.differ.update(span_hashes(data, Spans(offsets[:-1], offsets[1:], offsets[:-1])).tolist())
-        return found
+        return [array("I", ids).tobytes() for ids in found]
 
     def encode_checked(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, each text's offsets in them, and whether the sentencepiece library gives the same."""
@@ -160,6 +165,19 @@ class PieceEncoder(WordEncoder):
         wrong = np.isin(keys, np.array(list(self.differ), np.uint64)) if self.differ else np.zeros(len(keys), bool)
         return ids, at, np.bincount(spans.text, wrong, len(column)) == 0
 
+    def decode(self, ids: np.ndarray, at: np.ndarray) -> pa.Array:
+        """The texts of ids in a row; a text's ids start at its offset in ``at``."""
+        size = self.sizes[ids]
+        ends = np.cumsum(size)
+        begin = (np.cumsum(self.sizes) - self.sizes)[ids]
+        data = self.said[np.repeat(begin - (ends - size), size) + np.arange(size.sum())]
+        offsets = np.concatenate([[0], ends])[at]
+        if self.dummy_prefix:  # a text's first space is the encoder's
+            first = offsets[:-1][offsets[1:] > offsets[:-1]]
+            first = first[data[first] == 32]
+            data, offsets = np.delete(data, first), offsets - np.searchsorted(first, offsets)
+        return pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+
 
 @lru_cache(2)
 def piece_encoder(path: str) -> PieceEncoder:
@@ -178,10 +196,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         encoder = piece_encoder(model)
         for batch in slices(batches):
             ids, at, parity = encoder.encode_checked(batch.column("text"))
-            texts = [ids[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
-            decoded = encoder.tokenizer.decode_batch([x.tolist() for x in texts], skip_special_tokens=False)
-            yield pa.record_batch([batch.column("doc_id"), pa.array([x.tobytes() for x in texts], pa.binary()),
-                                   pa.array(parity), pa.array(decoded, pa.string())],
+            raw = [ids[a:b].tobytes() for a, b in zip(at.tolist(), at[1:].tolist())]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(raw, pa.binary()), pa.array(parity),
+                                   encoder.decode(ids, at).cast(pa.string())],
                                   ["doc_id", "ids", "parity", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
