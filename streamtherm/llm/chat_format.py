@@ -23,11 +23,11 @@ TRAINED_ROLE = "assistant"
 
 
 def escaped(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(\\*{CONTROL})", r"\\$1")
+    return F.regexp_replace(text, rf"(?<!\\)(\\*+{CONTROL})", r"\\$1")
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*{CONTROL})", "$1")
+    return F.regexp_replace(text, rf"(?<!\\)\\(\\*+{CONTROL})", "$1")
 
 
 def head(role: Column) -> Column:
