@@ -103,10 +103,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
 
 
-def upsert_season(spark: SparkSession, path: str, season_rows: DataFrame) -> None:
-    """Merge season rows (``watershed, medium, site, season, ts, temp``) into the table.
+def upsert_seasons(spark: SparkSession, path: str, season_rows: DataFrame) -> None:
+    """Merge rows of one or more seasons (``watershed, medium, site, season, ts, temp``) into the table.
 
-    Only the partitions the season touches are read and rewritten.
+    Only the partitions the seasons touch are read and rewritten.
     """
     incoming = season_rows.select(*SLOT, "season", F.lit(True).alias("incoming"), "temp") \
         .withColumn("water_year", water_year(F.col("ts")))

@@ -36,28 +36,31 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     """Pairs of files whose lines are identical, line for line.
 
     Each file gets a fingerprint — its line count and two order-aware sums of
-    64-bit line hashes — in one partially aggregated pass.  Files that share a
+    line hashes — from hashes alone: text is shuffled only for files that share
+    a fingerprint, and a repeated line number counts once.  Files that share a
     fingerprint form a group; every member is then compared line by line with
     the group's lowest id, which proves equality exactly (equality is
     transitive), at a cost linear in lines rather than in pairs.  Only the
     output itself — the pairs of proven members — grows with the group size.
     """
-    dedup = lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+    lines = lines.select("file_id", "line_no", "line")
     h1 = F.xxhash64(F.col("line_no"), F.col("line"))
     h2 = F.hash(F.col("line"), F.col("line_no")).cast("bigint")
-    prints = dedup.groupBy("file_id").agg(
+    hashes = lines.groupBy("file_id", "line_no").agg(F.min(h1).alias("h1"), F.min(h2).alias("h2"))
+    prints = hashes.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(h1 % 1_000_000_007).alias("h1"),
-        F.sum(h2).alias("h2"),
+        F.sum(F.col("h1") % 1_000_000_007).alias("h1"),
+        F.sum("h2").alias("h2"),
     ).where(F.col("n_lines") >= 1)
     groups = prints.groupBy("n_lines", "h1", "h2").agg(
         F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
     members = prints.join(groups, ["n_lines", "h1", "h2"]).where(F.col("file_id") != F.col("rep")) \
         .select("file_id", "rep", "n_lines")
     members = broadcast_if_small(members)
-    member_lines = dedup.join(members, "file_id")
+    once = ["file_id", "line_no"]
+    member_lines = lines.join(members, "file_id").dropDuplicates(once)
     reps = broadcast_if_small(groups.select(F.col("rep").alias("file_id")))
-    rep_lines = dedup.join(reps, "file_id").select(
+    rep_lines = lines.join(reps, "file_id").dropDuplicates(once).select(
         F.col("file_id").alias("rep"), "line_no", F.col("line").alias("rep_line"))
     mismatched = (
         member_lines.join(rep_lines, ["rep", "line_no"], "left")

@@ -42,6 +42,18 @@ def merge_decisions(current: DataFrame, new_log: DataFrame, keys: Sequence[str],
                             keys, fields, order_col)
 
 
+def store_decisions(batch: DataFrame, path: str, keys: Sequence[str], fields: Sequence[str],
+                    stored: str | None = None) -> DataFrame:
+    """Write a current-decisions table: the one at ``stored``, if any, with a batch merged in.
+
+    Each merge writes a new folder, so a merge that stops midway leaves the stored table whole.
+    """
+    spark = batch.sparkSession
+    current = spark.read.parquet(stored) if stored else batch.limit(0)
+    merge_decisions(current, batch, keys, fields).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def current_bounds(deployment_bounds: DataFrame) -> DataFrame:
     """Current deployment bounds and field note per site, medium and season."""
     return latest_decisions(deployment_bounds, BOUND_KEYS, BOUND_FIELDS)

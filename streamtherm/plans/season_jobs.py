@@ -28,10 +28,17 @@ def select_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_decisions(spark: SparkSession, root: str) -> DataFrame:
-    """Current deployment bounds per series, merged from the decision log."""
+    """Current deployment bounds per series, kept as a table that takes in new decisions.
+
+    Decisions before the log's last month make up the table, and that month's are merged into it.
+    """
     log = Study(spark, root).tables.deployment_bounds
-    empty = log.limit(0)
-    return decisions.merge_decisions(empty, log, decisions.BOUND_KEYS, decisions.BOUND_FIELDS)
+    month = log.agg(F.date_trunc("month", F.max("decided_at")).cast("timestamp_ntz")).first()[0]
+    is_new = F.coalesce(F.col("decided_at") >= F.lit(month).cast("timestamp_ntz"), F.lit(False))
+    path = new_work_path(spark, "current_bounds")
+    rule = (decisions.BOUND_KEYS, decisions.BOUND_FIELDS)
+    decisions.store_decisions(log.where(~is_new), path + "/before", *rule)
+    return decisions.store_decisions(log.where(is_new), path + "/now", *rule, stored=path + "/before")
 
 
 def clip_to_season(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +226,7 @@ def site_changes(spark: SparkSession, root: str) -> DataFrame:
 def _merge_seasons(spark: SparkSession, s: Study, frame: DataFrame, name: str) -> str:
     path = new_work_path(spark, name)
     archive.write_archive(s.tables.archive_hourly, path)
-    rows = s.season_rows(frame, seasons.DEFAULT_SEASONS)
-    for season in seasons.DEFAULT_SEASONS:
-        archive.upsert_season(spark, path, rows.where(F.col("season") == season))
+    archive.upsert_seasons(spark, path, s.season_rows(frame, seasons.DEFAULT_SEASONS))
     return path
 
 
