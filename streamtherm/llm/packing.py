@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from streamtherm.llm.text_arrays import slices
 from streamtherm.llm.word_tokens import word_encoder
 
-GROUP_DOCS = 4_096
+GROUP_PIECES = 8_192  # most pieces that a group expects, taking every byte of text for a token
 
 
 def first_fit(sizes: list[int], room: int) -> list[int]:
@@ -96,7 +96,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     sequence_id and offset (in the sequence).  A sequence's pieces follow each other from 0.
     """
     docs = docs.drop("sequence_id", "offset", "_group")
-    groups = 1 + docs.count() // GROUP_DOCS
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = 1 + (rows + size // length) // GROUP_PIECES
     pieces = token_pieces(docs, tokenizer, length, end_id).withColumn(
         "_group", F.floor(F.rand(seed) * groups).cast("long"))
 
