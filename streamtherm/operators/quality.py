@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.operators.normalize import add_water_year
 from streamtherm.operators.seasons import SERIES
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 # Readings below this are taken as a frozen logger (degrees C, strict).
 COLD_LIMIT = -1.0
@@ -101,7 +101,7 @@ def transition_summary(stitched: DataFrame, transitions: DataFrame) -> DataFrame
     the window) has zero counts and null statistics.
     """
     t = transitions.select(*SERIES, "position", "transition_date")
-    days = broadcast_if_small(t.select(*SERIES, "transition_date").distinct())
+    days = t.select(*SERIES, "transition_date").distinct()
     stats = (
         stitched.withColumn("transition_date", F.to_date("ts"))
         .join(days, [*SERIES, "transition_date"])
@@ -140,7 +140,7 @@ def backfill_candidates(stitched: DataFrame) -> DataFrame:
         .where(F.col("last_ts").isNull() | (F.col("last_ts") < F.col("window_end")))
     )
     return (
-        stitched.select(*SERIES, "ts").join(broadcast_if_small(ends), SERIES)
+        stitched.select(*SERIES, "ts").join(persist_for_job(ends), SERIES)
         .where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts")))
         .groupBy(*SERIES, "last_ts", "window_end")
         .agg(F.count(F.lit(1)).alias("missing_slots"))
@@ -184,7 +184,7 @@ def two_day_swing(df: DataFrame, obs_per_day: DataFrame, keys: Sequence[str] = S
     keys = list(keys)
     n = F.col("obs_per_day")
     vals = df.where(F.col("temp").isNotNull()).select(*keys, "ts", "temp").join(
-        broadcast_if_small(obs_per_day.select(*keys, "obs_per_day")), keys)
+        obs_per_day.select(*keys, "obs_per_day"), keys)
     w = Window.partitionBy(*keys).orderBy("ts")
     # frame bounds must be literals, so each sampling rate gets its own frames
     range_expr = F.lit(None).cast("double")
@@ -221,7 +221,7 @@ def qc_report(stitched: DataFrame, obs_per_day: DataFrame, deployment_bounds: Da
     notes = bounds.select(*SERIES, "out_of_water")
     return (
         flags.join(swing, SERIES, "left")
-        .join(broadcast_if_small(notes), SERIES, "left")
+        .join(notes, SERIES, "left")
         .select(*SERIES, "first_below_date", "first_above_date", "out_of_water", "swing",
                 "swing_ts", "first_ts", "last_ts")
     )
@@ -237,6 +237,19 @@ def tail_readings(readings: DataFrame, n: int = 6) -> DataFrame:
     )
 
 
+def slice_days(df: DataFrame, starts: DataFrame, keys: Sequence[str], n_days: int = 1) -> DataFrame:
+    """The rows of each series on ``first_day`` and the days after it, ``n_days`` in all.
+
+    ``starts`` has ``keys``, ``first_day`` and any labels to carry along; a
+    series may have several.  Days are listed and matched by an equi-join, so
+    a row meets only the slices that hold it.
+    """
+    last = F.date_add("first_day", n_days - 1)
+    days = starts.withColumn("_day", F.explode(F.sequence("first_day", last)))
+    labels = [c for c in starts.columns if c not in keys]
+    return df.withColumn("_day", F.to_date("ts")).join(days, [*keys, "_day"]).select(*df.columns, *labels)
+
+
 def season_completeness(clean: DataFrame) -> DataFrame:
     """Share of grid slots with a value, and the threshold dates, per series."""
     return (
@@ -252,8 +265,7 @@ def season_completeness(clean: DataFrame) -> DataFrame:
 def align_with_neighbor(archive: DataFrame, site_registry: DataFrame) -> DataFrame:
     """Each site's value beside its registered neighbor's value at the same time."""
     per_slot = archive.groupBy("site", "medium", "ts").agg(F.max("temp").alias("temp"))
-    neighbors = broadcast_if_small(
-        site_registry.where(F.col("neighbor_site").isNotNull()).select("site", "neighbor_site"))
+    neighbors = site_registry.where(F.col("neighbor_site").isNotNull()).select("site", "neighbor_site")
     mine = per_slot.join(neighbors, "site")
     theirs = per_slot.select(F.col("site").alias("neighbor_site"), "medium", "ts",
                              F.col("temp").alias("neighbor_temp"))

@@ -44,6 +44,24 @@ def threshold_exceedances(spark: SparkSession, root: str) -> DataFrame:
     return quality.threshold_exceedances(Study(spark, root).tables.archive_hourly)
 
 
+def first_warm_days(spark: SparkSession, root: str, n_days: int = 1) -> DataFrame:
+    """Water readings of the day on which a site first passes 25 C in a water year.
+
+    Reviewers look at these slices to tell a dry logger from a warm stream.
+    """
+    rows = Study(spark, root).tables.archive_hourly
+    starts = (
+        normalize.add_water_year(rows.where((F.col("medium") == "water") & (F.col("temp") > quality.WARM_LIMIT)))
+        .groupBy(*ARCHIVE_SERIES, "water_year").agg(F.to_date(F.min("ts")).alias("first_day"))
+    )
+    return quality.slice_days(rows, starts, ARCHIVE_SERIES, n_days)
+
+
+def first_warm_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Water readings of the seven days from a site's first above 25 C in a water year."""
+    return first_warm_days(spark, root, n_days=7)
+
+
 def observation_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last observation and years spanned per archive series."""
     return quality.observation_extent(Study(spark, root).tables.archive_hourly, ARCHIVE_SERIES)
@@ -121,6 +139,17 @@ WARM_WATER_SQL = """
 SELECT watershed, site, ts, temp FROM archive_hourly WHERE medium = 'water' AND temp > 25
 """
 
+WARM_SLICES_SQL = """
+WITH warm AS (
+  SELECT watershed, medium, site,
+         CAST(year(ts) + CASE WHEN month(ts) >= 10 THEN 1 ELSE 0 END AS INTEGER) AS water_year,
+         CAST(min(ts) AS DATE) AS first_day
+  FROM archive_hourly WHERE medium = 'water' AND temp > 25 GROUP BY 1, 2, 3, 4)
+SELECT a.*, w.water_year, w.first_day
+FROM archive_hourly a JOIN warm w USING (watershed, medium, site)
+WHERE date_diff('day', w.first_day, CAST(a.ts AS DATE)) BETWEEN 0 AND {last_day}
+"""
+
 EXTENT_SQL = """
 WITH e AS (
   SELECT watershed, medium, site,
@@ -183,6 +212,8 @@ ARCHIVE_ORACLES: dict[str, str] = {
     "drop_retired_sites": ACTIVE_SITES_SQL,
     "trim_to_observed": OBSERVED_SPAN_SQL,
     "threshold_exceedances": WARM_WATER_SQL,
+    "first_warm_days": WARM_SLICES_SQL.format(last_day=0),
+    "first_warm_weeks": WARM_SLICES_SQL.format(last_day=6),
     "observation_extent": EXTENT_SQL,
     "series_summary": WATER_YEAR_SUMMARY_SQL,
     "duplicate_slots": DUPLICATE_SLOTS_SQL,
