@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtherm.functions.calendar import water_year
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 ARCHIVE_COLUMNS = ["watershed", "medium", "site", "ts", "temp"]
 SLOT = ["watershed", "medium", "site", "ts"]
@@ -27,7 +27,7 @@ WRITE_ORDER = [*PARTITIONS, "site", "ts"]
 
 def with_registry_watershed(season_rows: DataFrame, site_registry: DataFrame) -> DataFrame:
     """Season rows (``site, medium, season, ts, temp``) with the site's registry watershed."""
-    sites = broadcast_if_small(site_registry.select("site", "watershed"))
+    sites = site_registry.select("site", "watershed")
     return season_rows.join(sites, "site").select("watershed", "medium", "site", "season", "ts", "temp")
 
 
@@ -36,7 +36,7 @@ def append_season(archive: DataFrame, season_rows: DataFrame) -> DataFrame:
 
     New sites are dropped, nothing is deduplicated: overlapping times repeat.
     """
-    known = broadcast_if_small(archive.select("site", "medium").distinct())
+    known = persist_for_job(archive.select("site", "medium").distinct())
     return archive.select(*ARCHIVE_COLUMNS).unionByName(
         season_rows.join(known, ["site", "medium"], "left_semi").select(*ARCHIVE_COLUMNS))
 
@@ -110,7 +110,7 @@ def upsert_seasons(spark: SparkSession, path: str, season_rows: DataFrame) -> No
     """
     incoming = season_rows.select(*SLOT, "season", F.lit(True).alias("incoming"), "temp") \
         .withColumn("water_year", water_year(F.col("ts")))
-    touched = broadcast_if_small(incoming.select(*PARTITIONS).distinct())
+    touched = persist_for_job(incoming.select(*PARTITIONS).distinct())
     stored = (
         spark.read.parquet(path)
         .join(touched, PARTITIONS, "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 
 def file_coverage(readings: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def file_coverage(readings: DataFrame) -> DataFrame:
 
 def attach_site_names(catalog: DataFrame, site_registry: DataFrame) -> DataFrame:
     """Display name and registry watershed of each file's site (null if unknown)."""
-    names = broadcast_if_small(site_registry.select(
-        "site", "site_name", F.col("watershed").alias("registry_watershed")))
+    names = site_registry.select(
+        "site", "site_name", F.col("watershed").alias("registry_watershed"))
     return catalog.select("file_id", "site").join(names, "site", "left").select(
         "file_id", "site", "site_name", "registry_watershed")
 
@@ -56,10 +56,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
     members = prints.join(groups, ["n_lines", "h1", "h2"]).where(F.col("file_id") != F.col("rep")) \
         .select("file_id", "rep", "n_lines")
-    members = broadcast_if_small(members)
+    members = persist_for_job(members)
     once = ["file_id", "line_no"]
     member_lines = lines.join(members, "file_id").dropDuplicates(once)
-    reps = broadcast_if_small(groups.select(F.col("rep").alias("file_id")))
+    reps = persist_for_job(groups.select(F.col("rep").alias("file_id")))
     rep_lines = lines.join(reps, "file_id").dropDuplicates(once).select(
         F.col("file_id").alias("rep"), "line_no", F.col("line").alias("rep_line"))
     mismatched = (

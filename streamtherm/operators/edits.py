@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from streamtherm.operators.decisions import current_bounds
 from streamtherm.operators.seasons import SERIES
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 
 def _bounds(deployment_bounds: DataFrame) -> DataFrame:
-    return broadcast_if_small(current_bounds(deployment_bounds).select(
-        *SERIES, "first_valid_ts", "last_valid_ts"))
+    return current_bounds(deployment_bounds).select(*SERIES, "first_valid_ts", "last_valid_ts")
 
 
 def out_of_bounds(ts, first_valid, last_valid, deployment: bool = True, recovery: bool = True):
@@ -107,15 +106,15 @@ def mask_edits(df: DataFrame, edit_marks: DataFrame) -> DataFrame:
 def trim_to_observed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows strictly between each series' first and last non-null reading.
 
-    The bounds are a partially aggregated one-row-per-series table broadcast
-    back after a size check, so the series rows are not shuffled.
+    The bounds are a partially aggregated one-row-per-series table joined
+    back; while it is small enough to broadcast, the series rows are not shuffled.
     """
     keys = list(keys)
     spans = df.groupBy(*keys).agg(
         F.min(F.when(F.col("temp").isNotNull(), F.col("ts"))).alias("_lo"),
         F.max(F.when(F.col("temp").isNotNull(), F.col("ts"))).alias("_hi"))
     return (
-        df.join(broadcast_if_small(spans), keys)
+        df.join(persist_for_job(spans), keys)
         .where((F.col("ts") > F.col("_lo")) & (F.col("ts") < F.col("_hi")))
         .drop("_lo", "_hi")
     )
@@ -124,7 +123,7 @@ def trim_to_observed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_retired_sites(df: DataFrame, site_registry: DataFrame) -> DataFrame:
     """Rows of sites that are not retired in the registry; unknown sites stay."""
     retired = site_registry.where(F.col("retired")).select("site").distinct()
-    return df.join(broadcast_if_small(retired), "site", "left_anti").select(*df.columns)
+    return df.join(retired, "site", "left_anti").select(*df.columns)
 
 
 def filter_plausible(partner: DataFrame, lo: float = 0.0, hi: float = 30.0) -> DataFrame:

@@ -1,7 +1,7 @@
 """Time normalization of readings: hour snapping, daily slots, water years.
 
 Per-file decisions (whether a file starts off the hour) are computed as a
-small per-file aggregate and broadcast back after a size check, rather than
+small per-file aggregate and joined back by its size, rather than
 with a window over all readings, so the readings themselves are never
 shuffled for them.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamtherm.functions.calendar import water_year
 from streamtherm.functions.timestamps import round_to_hour as round_ts
 from streamtherm.functions.timestamps import truncate_to_hour as truncate_ts
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 
 def truncate_to_hour(readings: DataFrame) -> DataFrame:
@@ -34,8 +34,7 @@ def round_if_off_hour(readings: DataFrame, whole_files: DataFrame | None = None)
     The first reading is taken from ``whole_files`` (all readings of the
     files) when ``readings`` holds only part of each file.
     """
-    gate = broadcast_if_small(file_starts_off_hour(whole_files if whole_files is not None
-                                                   else readings))
+    gate = persist_for_job(file_starts_off_hour(readings if whole_files is None else whole_files))
     return readings.join(gate, "file_id", "left").withColumn(
         "ts", F.when(F.col("off_hour"), round_ts(F.col("ts"))).otherwise(F.col("ts"))
     ).drop("off_hour")

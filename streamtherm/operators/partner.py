@@ -1,8 +1,7 @@
 """Third-party (partner) readings: site mapping, hourly means and gap filling.
 
 Partner labels are few compared with readings, so labels are mapped once on
-their distinct values and the small mapping is broadcast (after a size
-check) back to the readings.
+their distinct values and the small mapping is joined back to the readings.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from streamtherm.functions.sites import label_prefix, normalized_label
 from streamtherm.functions.timestamps import truncate_to_hour
 from streamtherm.operators.edits import filter_plausible
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 # Partner date and time text: M/d/yy (two-digit years 69-99 are 19xx) and h:mm AM/PM.
 _DATE = r"^\s*(\d{1,2})/(\d{1,2})/(\d{2})\s*$"
@@ -30,14 +29,12 @@ def normalize_site_ids(partner: DataFrame, site_aliases: DataFrame,
     """
     labels = partner.select("station_label").distinct().withColumn(
         "_norm", normalized_label(F.col("station_label")))
-    aliases = broadcast_if_small(
+    aliases = (
         site_aliases.groupBy(normalized_label(F.col("alias")).alias("_norm"))
         .agg(F.min("site").alias("alias_site")))
     sites = site_registry.select("site").distinct()
-    as_code = broadcast_if_small(sites.select(F.col("site").alias("_norm"),
-                                              F.col("site").alias("code_site")))
-    as_prefix = broadcast_if_small(sites.select(F.col("site").alias("_prefix"),
-                                                F.col("site").alias("prefix_site")))
+    as_code = sites.select(F.col("site").alias("_norm"), F.col("site").alias("code_site"))
+    as_prefix = sites.select(F.col("site").alias("_prefix"), F.col("site").alias("prefix_site"))
     return (
         labels.withColumn("_prefix", label_prefix(F.col("_norm")))
         .join(aliases, "_norm", "left")
@@ -86,8 +83,8 @@ def partner_time(obs_date, obs_time):
 
 def mapped_partner_readings(partner: DataFrame, site_ids: DataFrame) -> DataFrame:
     """Plausible partner readings with a site and a parsed time."""
-    mapping = broadcast_if_small(site_ids.where(F.col("site").isNotNull())
-                                 .select("station_label", "site"))
+    mapping = persist_for_job(site_ids.where(F.col("site").isNotNull())
+                              .select("station_label", "site"))
     return (
         filter_plausible(partner)
         .join(mapping, "station_label")
@@ -111,9 +108,9 @@ def fill_archive_from_partner(archive: DataFrame, hourly: DataFrame) -> DataFram
 
     The archive always wins and no row is added.  The donor has at most one
     row per ``(site, ts)``, so the join cannot multiply archive rows; it is
-    broadcast only after a size check, else joined with a shuffle.
+    broadcast only if its files are small, else joined with a shuffle.
     """
-    donor = broadcast_if_small(hourly.select("site", "ts", F.col("temp").alias("_donor")))
+    donor = persist_for_job(hourly.select("site", "ts", F.col("temp").alias("_donor")))
     water = archive.where(F.col("medium") == "water")
     return (
         water.join(donor, ["site", "ts"], "left")

@@ -8,7 +8,7 @@ are longer than a year, so consecutive seasons overlap.  A *series* is one
 Everything here works on small per-file or per-series tables (one row per
 file, per series or per decision).  Readings only enter in
 :func:`clip_to_season`, where the per-file table is joined to them —
-broadcast after a size check, so the large side is never shuffled for it.
+broadcast by their size, so the large side is never shuffled for it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.functions.calendar import season_end, season_start
 from streamtherm.operators.decisions import current_picks
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 SERIES = ["site", "medium", "season"]
 # Seasons a catalog is matched against when no list is given.
@@ -41,7 +41,7 @@ def with_windows(keys: DataFrame, site_registry: DataFrame, study_settings: Data
     registry; rows of unregistered sites are dropped.  Adds ``watershed``,
     ``start_date``, ``end_date``, ``obs_per_day``, ``time_fix``, ``share_since``.
     """
-    sites = broadcast_if_small(site_registry.select("site", F.col("watershed")))
+    sites = site_registry.select("site", F.col("watershed"))
     return (
         keys.join(sites, "site")
         .join(settings_table(study_settings), "watershed")
@@ -114,7 +114,7 @@ def clip_to_season(selection: DataFrame, readings: DataFrame, site_registry: Dat
 
     A file picked for two overlapping seasons appears under both.
     """
-    picks = broadcast_if_small(
+    picks = persist_for_job(
         with_windows(selected_files(selection), site_registry, study_settings)
         .select(*SERIES, "position", "file_id", "start_date", "end_date")
     )
@@ -158,7 +158,7 @@ def fill_time_series(clipped: DataFrame, grid: DataFrame) -> DataFrame:
     Gaps are null, off-grid readings vanish, and a slot with two different
     values appears once per value.
     """
-    files = broadcast_if_small(clipped.select(*SERIES, "file_id").distinct())
+    files = persist_for_job(clipped.select(*SERIES, "file_id").distinct())
     values = clipped.select(*SERIES, "file_id", "ts", "temp").distinct()
     return (
         grid.join(files, SERIES)
@@ -170,7 +170,7 @@ def fill_time_series(clipped: DataFrame, grid: DataFrame) -> DataFrame:
 def late_file_seasons(candidates: DataFrame, files: DataFrame, file_picks: DataFrame) -> DataFrame:
     """Series with candidate files received after the series' last pick decision."""
     closed = file_picks.groupBy(*SERIES).agg(F.max("decided_at").alias("closed_at"))
-    received = broadcast_if_small(files.select("file_id", "received_at"))
+    received = files.select("file_id", "received_at")
     return (
         candidates.join(received, "file_id")
         .join(closed, SERIES)
@@ -190,11 +190,11 @@ def clip_to_first_season(readings: DataFrame, begin: str = "06-01", end: str = "
     skipped.  Hours are labelled 1-24, midnight being 24 of the same date.
     This is the single-file cleaning of sites that have one download a
     season, where no reviewer picks files.  Per-file windows and counts are
-    small tables joined back after a size check, so readings are not
+    small tables joined back by their size, so readings are not
     shuffled for them.
     """
     first_year = F.year(F.min("ts"))
-    windows = broadcast_if_small(
+    windows = persist_for_job(
         readings.groupBy("file_id").agg(first_year.alias("_y")).select(
             "file_id",
             season_start(F.col("_y"), F.lit(begin)).alias("_from"),
@@ -203,7 +203,7 @@ def clip_to_first_season(readings: DataFrame, begin: str = "06-01", end: str = "
     kept = (readings.join(windows, "file_id")
             .where((day >= F.col("_from")) & (day <= F.col("_to")))
             .drop("_from", "_to"))
-    enough = broadcast_if_small(
+    enough = persist_for_job(
         kept.groupBy("file_id").count().where(F.col("count") > 1).select("file_id"))
     hour = F.hour("ts")
     return kept.join(enough, "file_id", "left_semi").select(

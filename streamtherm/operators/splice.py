@@ -5,8 +5,8 @@ splice at position ``p`` joins the file at ``p`` (old) to the next selected
 file (new).  Reviewers may fix the splice date and the two cut times; open
 values get defaults from the files' own readings.
 
-Plan shape.  Splices and cut bounds are small per-file tables, broadcast to
-the readings after a size check.  The grid and the kept readings are put
+Plan shape.  Splices and cut bounds are small per-file tables, written
+once so that Spark broadcasts them by their size.  The grid and the kept readings are put
 together with one aggregation — grid rows and reading rows unioned and
 grouped by ``(series, ts)`` — which costs a single shuffle of both sides and
 no sort-merge join.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from streamtherm.operators.decisions import current_splices
 from streamtherm.operators.normalize import file_starts_off_hour, fixed_time
 from streamtherm.operators.seasons import SERIES, selected_files
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 
 def splice_pairs(selection: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def resolve_transitions(selection: DataFrame, readings: DataFrame, coverage: Dat
     decided = current_splices(splice_points).select(
         *SERIES, "position", F.col("transition_date").alias("d_date"),
         F.col("last_old_ts").alias("d_last"), F.col("first_new_ts").alias("d_first"))
-    cov = broadcast_if_small(coverage.select("file_id", "first_ts", "last_ts", "last_date"))
+    cov = coverage.select("file_id", "first_ts", "last_ts", "last_date")
     old_cov = cov.select(F.col("file_id").alias("old_file"), F.col("last_ts").alias("old_last"),
                          F.col("last_date").alias("old_last_date"))
     new_cov = cov.select(F.col("file_id").alias("new_file"), F.col("first_ts").alias("new_first"))
@@ -59,7 +59,7 @@ def resolve_transitions(selection: DataFrame, readings: DataFrame, coverage: Dat
     )
     # readings of each splice's two files on its date, found with one
     # broadcast join of the (small) list of file-days to the readings
-    wanted = broadcast_if_small(
+    wanted = persist_for_job(
         pairs.select(F.col("old_file").alias("file_id"), F.col("transition_date").alias("day"))
         .unionByName(pairs.select(F.col("new_file").alias("file_id"),
                                   F.col("transition_date").alias("day")))
@@ -123,7 +123,7 @@ def kept_readings(selection: DataFrame, readings: DataFrame, transitions: DataFr
     cuts = file_cuts(selection, transitions).join(
         windows.select(*SERIES, "time_fix"), SERIES)
     gate = file_starts_off_hour(readings)
-    cuts = broadcast_if_small(cuts.join(gate, "file_id", "left"))
+    cuts = persist_for_job(cuts.join(gate, "file_id", "left"))
     ts = fixed_time(F.col("raw_ts"), F.col("time_fix"), F.col("off_hour"))
     day = F.to_date("ts")
     keep = (
@@ -170,7 +170,7 @@ def stitch(kept: DataFrame, grid: DataFrame, selection: DataFrame) -> DataFrame:
     The value at a slot is the kept reading from the highest position with a
     value there (the newer logger wins); of two values in one file, the larger.
     """
-    series = broadcast_if_small(selected_files(selection).select(*SERIES).distinct())
+    series = selected_files(selection).select(*SERIES).distinct()
     return align_to_grid(
         grid.join(series, SERIES, "left_semi"),
         kept.select(*SERIES, "ts", F.col("position").alias("priority"), "temp"),
@@ -198,7 +198,7 @@ def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
         .select("site", "medium", (F.col("season") - 1).alias("season"),
                 F.col("f.file_id").alias("donor_file"))
     )
-    plan = broadcast_if_small(
+    plan = persist_for_job(
         short.join(first_next, SERIES)
         .join(windows.select(*SERIES, "time_fix"), SERIES)
         .join(file_starts_off_hour(readings).withColumnRenamed("file_id", "donor_file"),
@@ -212,7 +212,7 @@ def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
         .select(*SERIES, "ts", F.lit(0).alias("priority"), "temp")
     )
     own = stitched.select(*SERIES, "ts", F.lit(1).alias("priority"), "temp")
-    series = broadcast_if_small(stitched.select(*SERIES).distinct())
+    series = persist_for_job(stitched.select(*SERIES).distinct())
     filled = align_to_grid(grid.join(series, SERIES, "left_semi"),
                            own.unionByName(donor), SERIES)
     src = stitched.select(*SERIES, "ts", F.col("temp").alias("own"))
@@ -235,7 +235,7 @@ def review_slices(transitions: DataFrame, selection: DataFrame, readings: DataFr
     pairs = splice_pairs(selection).join(
         transitions.select(*SERIES, "position", "transition_date"), [*SERIES, "position"])
     pairs = pairs.join(windows.select(*SERIES, "obs_per_day"), SERIES)
-    sides = broadcast_if_small(
+    sides = persist_for_job(
         pairs.select(*SERIES, "position", F.lit("old").alias("side"),
                      F.col("old_file").alias("file_id"),
                      F.date_sub("transition_date", 1).alias("from_date"),

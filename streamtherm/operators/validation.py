@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.operators.decisions import current_bounds, current_picks, current_splices
 from streamtherm.operators.seasons import SERIES, selected_files
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 PROBLEM_COLUMNS = ["source_table", "site", "medium", "season", "position", "ref_id", "problem"]
 
@@ -33,8 +33,8 @@ def invalid_decisions(file_picks: DataFrame, splice_points: DataFrame,
     starts (``reversed_range``).
     """
     picks = current_picks(file_picks).where(F.col("file_id").isNotNull())
-    files = broadcast_if_small(catalog.select("file_id", F.col("site").alias("f_site"),
-                                              F.col("medium").alias("f_medium")))
+    files = persist_for_job(catalog.select("file_id", F.col("site").alias("f_site"),
+                                           F.col("medium").alias("f_medium")))
     checked = picks.join(files, "file_id", "left")
     unknown = _rows(checked.where(F.col("f_site").isNull() & F.col("f_medium").isNull()),
                     "file_picks", "unknown_file", F.col("position"), F.col("file_id"))

@@ -22,7 +22,7 @@ def detect_timestamp_formats(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every file, whatever its layout, as timed Celsius readings."""
-    return Study(spark, root).readings
+    return logger_text.readings_from_parsed(Study(spark, root).parsed)
 
 
 def unparsed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +53,7 @@ def attach_site_names(spark: SparkSession, root: str) -> DataFrame:
 
 def truncate_to_hour(spark: SparkSession, root: str) -> DataFrame:
     """Readings with times snapped down to their hour."""
-    return normalize.truncate_to_hour(Study(spark, root).readings)
+    return normalize.truncate_to_hour(raw_readings(spark, root))
 
 
 def round_to_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -64,22 +64,22 @@ def round_to_hour(spark: SparkSession, root: str) -> DataFrame:
 def assign_time_slots(spark: SparkSession, root: str) -> DataFrame:
     """Date and daily slot of each reading."""
     s = Study(spark, root)
-    return normalize.assign_time_slots(s.readings, s.tables.study_settings)
+    return normalize.assign_time_slots(logger_text.readings_from_parsed(s.parsed), s.tables.study_settings)
 
 
 def hourly_first(spark: SparkSession, root: str) -> DataFrame:
     """Earliest reading of each clock hour per file."""
-    return resample.hourly_first(Study(spark, root).readings)
+    return resample.hourly_first(raw_readings(spark, root))
 
 
 def tail_readings(spark: SparkSession, root: str) -> DataFrame:
     """Last six readings of every file."""
-    return quality.tail_readings(Study(spark, root).readings)
+    return quality.tail_readings(raw_readings(spark, root))
 
 
 def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings per series across all files."""
-    return resample.deduplicate_readings(Study(spark, root).readings)
+    return resample.deduplicate_readings(raw_readings(spark, root))
 
 
 def clip_to_first_season(spark: SparkSession, root: str) -> DataFrame:

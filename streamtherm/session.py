@@ -6,13 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a derived lookup table that may be broadcast; larger
-# tables are joined with a shuffle instead.  Override per session with
-# ``spark.conf.set(BROADCAST_ROWS_KEY, n)``.
-BROADCAST_ROWS_KEY = "streamtherm.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -29,13 +22,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoints at ``spark.checkpoint.dir`` if not done yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
@@ -58,26 +44,14 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 
 def persist_for_job(df: DataFrame) -> DataFrame:
-    """Materialize a frame that one job reads several times.
-
-    The frame is written once to the session's checkpoint folder (shared by
-    all executors) and read back: later plans start from those files, so
-    they stay short, are not recomputed, and survive the loss of executors.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only after counting that it has at most ``max_rows`` rows.
+    """Materialize a frame that is read several times, or a lookup that costs a pass over the data.
 
-    The frame is persisted first so the count and the join share one
-    computation.  Above the bound it is returned unhinted and joins with a
-    shuffle.
+    The frame is written once as Parquet to the shared folder and read back:
+    later plans start from those files, so they stay short, read only the
+    columns they use, and survive the loss of executors.  Spark also knows the
+    size of the files then, and broadcasts the frame in joins only below
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
-    df = persist_for_job(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = new_work_path(df.sparkSession, "frames")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

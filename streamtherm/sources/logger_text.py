@@ -13,7 +13,7 @@ first lines:
 Plan shape: one aggregation pass over the lines (map-side partial
 aggregation, so only one small row per file crosses the shuffle) derives each
 file's layout, timestamp format and Fahrenheit decision.  That per-file table
-is joined back to the lines — broadcast after a row-count check, else with a
+is joined back to the lines — broadcast if its files are small, else with a
 shuffle on ``file_id`` — and every line is parsed by narrow, codegen'd
 expressions.  No Python runs on the executors.
 """
@@ -30,7 +30,7 @@ from streamtherm.functions.sites import site_from_file_name
 from streamtherm.functions.timestamps import (
     classify_format, parse_date_and_time, parse_iso_minutes, parse_with_format, year_digits,
 )
-from streamtherm.session import broadcast_if_small
+from streamtherm.session import persist_for_job
 
 # Column names of a processed series file.
 CLEANED_NAMES = ["DateTime", "Date", "Time", "Temp"]
@@ -68,8 +68,8 @@ def file_profiles(lines: DataFrame) -> DataFrame:
             F.max(F.when(F.col("_rec"), F.lit(1))).alias("has_record"),
         )
     )
-    numbers = broadcast_if_small(numbers)
-    wanted = broadcast_if_small(
+    numbers = persist_for_job(numbers)
+    wanted = persist_for_job(
         numbers.select("file_id", F.explode(F.array(
             F.struct(F.lit(1).alias("line_no"), F.lit("line1").alias("role")),
             F.struct(F.lit(2).alias("line_no"), F.lit("line2").alias("role")),
@@ -161,7 +161,7 @@ def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     ``reason`` is null for a line that gives a reading, ``'preamble'`` for the
     title and header lines, and otherwise why the line gives no reading.
     """
-    info = broadcast_if_small(_file_info(catalog))
+    info = persist_for_job(_file_info(catalog))
     f = F.col("f")
     layout = F.col("layout")
     line_no = F.col("line_no")
