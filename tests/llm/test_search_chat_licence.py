@@ -6,7 +6,7 @@ import random
 
 from streamtherm.llm import topk_search
 from streamtherm.llm.chat_format import format_conversations, read_back
-from streamtherm.llm.license_scan import NOTICES, scan_licences
+from streamtherm.llm.license_scan import NOTICES, passages, scan_licences
 from streamtherm.llm.topk_search import top_k, whole_numbers
 
 
@@ -71,3 +71,34 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
         "ab/x.py": (None, None), "top.py": (None, None), None: (None, None),
     }
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_licence_texts_headers_titles_and_tags_are_found(spark):
+    # made-up files with the standard licences' own words
+    texts = {name: text for name, text in passages() if len(text) > 500}
+    mit = "MIT License\n\nCopyright (c) 2020 A. Author\n\n" + texts["MIT"]
+    bsd = "Copyright 2019 Some Firm\n" + texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Firm nor")
+    gpl = """#!/bin/sh
+# Tool - copyright 2021 A. Author
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+echo one two three"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int x;"""
+    rows = {
+        "m/LICENSE": (mit, "MIT"), "m/src/a.c": ("int a;", "MIT"), "b/LICENSE": (bsd, "BSD-3-Clause"),
+        "g3.sh": (gpl.format(3), "GPL-3.0"), "g2.sh": (gpl.format(2), "GPL-2.0"), "m.c": (mpl, "MPL-2.0"),
+        "t1": ("MIT License", "MIT"), "t2": ("# BSD 3-Clause License #", "BSD-3-Clause"),
+        "s1": ("// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"),
+        "s2": ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        "s3": ("# SPDX-License-Identifier: (MIT OR Apache-2.0)", "(MIT OR Apache-2.0)"),
+        "n1": ("The licence of this software is free of charge, and copyright is a right to copy.", None),
+        **{f"whole/{name}/COPYING": (text, name) for name, text in texts.items()},
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in rows.items()], "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(files).collect()} == {path: name for path, (_, name) in rows.items()}
