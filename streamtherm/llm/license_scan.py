@@ -107,25 +107,25 @@ def passages() -> list[tuple[str, str]]:
 
 
 def stated_licences(files: DataFrame, least: float) -> DataFrame:
-    """(path, sure, held, score, licence) of every SPDX tag, known passage and title in the files."""
+    """(_file, sure, held, score, licence) of every SPDX tag, known passage and title in the files."""
     spark = files.sparkSession
-    files = stored(files.where(F.col("text").rlike(STATEMENT)).select("path", "text"), "licence_statements")
+    files = stored(files.where(F.col("text").rlike(STATEMENT)).select("_file", "text"), "licence_statements")
     # "or later" and "only" say which versions apply, not which licence
     tag = F.regexp_replace(F.regexp_extract("text", SPDX_TAG, 1), r"(?i)(-only|-or-later|\+)(?![a-z0-9.+-])", "")
-    tags = files.select("path", F.lit(3).alias("sure"), F.lit(0).cast("long").alias("held"), F.lit(1.0).alias("score"),
+    tags = files.select("_file", F.lit(3).alias("sure"), F.lit(0).cast("long").alias("held"), F.lit(1.0).alias("score"),
                         tag.alias("licence")).where("licence <> ''")
 
     known = spark.createDataFrame([(n, *x) for n, x in enumerate(passages())], "passage int, licence string, text string")
     known = known.select("passage", "licence", word_array(F.col("text")).alias("words")).select("passage", "licence", phrases("words").alias("all"))
     known = known.select("passage", "licence", F.size("all").alias("size"), F.explode("all").alias("phrase"))
-    held = (files.select("path", word_array(F.col("text")).alias("words")).select("path", F.explode(phrases("words")).alias("phrase"))
-            .join(F.broadcast(known), "phrase").groupBy("path", "passage", "licence", "size").agg(F.count_distinct("phrase").alias("held")))
-    texts = held.select("path", F.lit(2).alias("sure"), "held", F.round(F.col("held") / F.col("size"), 6).alias("score"), "licence")
+    held = (files.select("_file", word_array(F.col("text")).alias("words")).select("_file", F.explode(phrases("words")).alias("phrase"))
+            .join(F.broadcast(known), "phrase").groupBy("_file", "passage", "licence", "size").agg(F.count_distinct("phrase").alias("held")))
+    texts = held.select("_file", F.lit(2).alias("sure"), "held", F.round(F.col("held") / F.col("size"), 6).alias("score"), "licence")
 
     names = spark.createDataFrame([(t, name) for name, titles in TITLES.items() for t in titles], "title string, licence string")
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(STATEMENT))
-    titles = (lines.select("path", F.concat_ws(" ", word_array(F.col("line"))).alias("title")).join(F.broadcast(names), "title")
-              .select("path", F.lit(1).alias("sure"), F.lit(0).cast("long").alias("held"), F.lit(1.0).alias("score"), "licence"))
+    lines = files.select("_file", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(STATEMENT))
+    titles = (lines.select("_file", F.concat_ws(" ", word_array(F.col("line"))).alias("title")).join(F.broadcast(names), "title")
+              .select("_file", F.lit(1).alias("sure"), F.lit(0).cast("long").alias("held"), F.lit(1.0).alias("score"), "licence"))
     return reduce(DataFrame.unionByName, [tags, texts.where(F.col("score") >= least), titles])
 
 
@@ -162,7 +162,7 @@ def heavy_words(vectors: dict[str, dict[str, float]], least: float) -> set[str]:
 
 
 def noticed_licences(files: DataFrame, notices: dict[str, str], least: float) -> DataFrame:
-    """(path, score, licence) of every line that is like a notice."""
+    """(_file, score, licence) of every line that is like a notice."""
     spark = files.sparkSession
     weight, unseen = notice_weights(files, notices)
     vectors = notice_vectors(notices, weight)
@@ -171,24 +171,24 @@ def noticed_licences(files: DataFrame, notices: dict[str, str], least: float) ->
         [(w, name, x) for name, vector in vectors.items() for w, x in vector.items()], "word string, licence string, part double"))
     weights = F.broadcast(spark.createDataFrame(sorted(weight.items()), "word string, weight double"))
     heavy = r"(?i)(?<![a-z0-9])(" + "|".join(sorted(heavy_words(vectors, least))) + ")(?![a-z0-9])"
-    lines = (files.where(F.col("text").rlike(heavy)).select("path", F.explode(F.split("text", "\n")).alias("line"))
+    lines = (files.where(F.col("text").rlike(heavy)).select("_file", F.explode(F.split("text", "\n")).alias("line"))
              .where(F.col("line").rlike(heavy)).distinct())
-    words = (lines.select("path", "line", F.explode(word_array(F.col("line"))).alias("word"))
-             .groupBy("path", "line", "word").count()
+    words = (lines.select("_file", "line", F.explode(word_array(F.col("line"))).alias("word"))
+             .groupBy("_file", "line", "word").count()
              .join(weights, "word", "left").withColumn("x", F.col("count") * F.coalesce("weight", F.lit(unseen))))
-    norms = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    products = words.join(terms, "word").groupBy("path", "line", "licence").agg(F.sum(F.col("x") * F.col("part")).alias("dot"))
-    scored = products.join(norms, ["path", "line"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
-    return scored.where(F.col("score") >= least).select("path", "score", "licence")
+    norms = words.groupBy("_file", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
+    products = words.join(terms, "word").groupBy("_file", "line", "licence").agg(F.sum(F.col("x") * F.col("part")).alias("dot"))
+    scored = products.join(norms, ["_file", "line"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
+    return scored.where(F.col("score") >= least).select("_file", "score", "licence")
 
 
 def own_licences(files: DataFrame, notices: dict[str, str], least: float) -> DataFrame:
-    """(path, licence, score) of each file that states a licence: the surest statement, of passages the longest."""
+    """(_file, licence, score) of each file that states a licence: the surest statement, of passages the longest."""
     noticed = noticed_licences(files, notices, least).select(
-        "path", F.lit(0).alias("sure"), F.lit(0).cast("long").alias("held"), "score", "licence")
+        "_file", F.lit(0).alias("sure"), F.lit(0).cast("long").alias("held"), "score", "licence")
     best = F.max(F.struct("sure", "held", "score", "licence")).alias("best")
-    return (stated_licences(files, least).unionByName(noticed).groupBy("path").agg(best)
-            .select("path", "best.licence", "best.score"))
+    return (stated_licences(files, least).unionByName(noticed).groupBy("_file").agg(best)
+            .select("_file", "best.licence", "best.score"))
 
 
 def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.7) -> DataFrame:
@@ -197,14 +197,17 @@ def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least
     ``files`` has ``path``, with ``/`` between directories, and ``text``; other columns stay, save those
     with the name of a new one.  ``found_in`` is the file's own path where it has a notice, else the directory whose licence
     file counts, else null, as is the licence then.  Null texts have no notice, and rows without a path
-    no licence.  Files of one path share their notices, and the best notice counts; ties go to the last name.
+    no licence.  Of a text's notices the best counts; ties go to the last name.  Rows of one path may have different
+    texts: each has its own licence, and a directory passes on the best of its licence files.
     ``notices`` replace the short notices; tags, passages and titles always count.  ``least`` is the cosine that a
     line needs with a notice, and the share of a passage's phrases that a file needs.
     """
-    files = files.drop("licence", "score", "found_in", "directory")
+    # a text's licence depends on nothing else, so path and text are key enough
+    files = (files.drop("licence", "score", "found_in", "directory")
+             .withColumn("_file", F.struct("path", F.md5(F.col("text").cast("binary")).alias("digest"))))
     own = own_licences(files.where("path is not null"), notices or NOTICES, least)
     parent = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
-    licensed = (own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(parent(F.col("path")).alias("above"))
+    licensed = (own.where(F.col("_file.path").rlike(LICENCE_FILE)).groupBy(parent(F.col("_file.path")).alias("above"))
                 .agg(F.max(F.struct("score", "licence")).alias("given")))
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
@@ -212,8 +215,8 @@ def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least
     nearest = (directories.select("directory", F.explode(F.array_distinct(above)).alias("above")).join(licensed, "above")
                .groupBy("directory").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "given")).alias("_near")))
     kept = files.drop("text")
-    return (kept.withColumn("directory", parent(F.col("path"))).join(own, "path", "left")
+    return (kept.withColumn("directory", parent(F.col("path"))).join(own, "_file", "left")
             .join(nearest, "directory", "left")
-            .select(*kept.columns, F.coalesce("licence", "_near.given.licence").alias("licence"),
+            .select(*kept.drop("_file").columns, F.coalesce("licence", "_near.given.licence").alias("licence"),
                     F.coalesce("score", "_near.given.score").alias("score"),
                     F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("_near.above")).alias("found_in")))

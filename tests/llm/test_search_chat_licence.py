@@ -102,3 +102,12 @@ int x;"""
     }
     files = spark.createDataFrame([(path, text) for path, (text, _) in rows.items()], "path string, text string")
     assert {r.path: r.licence for r in scan_licences(files).collect()} == {path: name for path, (_, name) in rows.items()}
+
+
+def test_rows_of_one_path_keep_their_own_licences(spark):
+    rows = [(1, "a/LICENSE", NOTICES["MIT"]), (2, "a/LICENSE", NOTICES["GPL-3.0"]), (3, "a/LICENSE", NOTICES["MIT"]),
+            (4, "a/LICENSE", None)]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    got = {r.doc_id: r.licence for r in scan_licences(files).where("doc_id < 4").collect()}
+    assert got == {1: "MIT", 2: "GPL-3.0", 3: "MIT"}
+    assert scan_licences(files).columns == ["doc_id", "path", "licence", "score", "found_in"]
