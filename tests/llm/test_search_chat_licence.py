@@ -26,6 +26,16 @@ def test_top_k_equals_sorting_all_products(spark, monkeypatch):
     assert top_k(frame.limit(0), frame, 4).count() == 0
 
 
+def test_repeated_rows_take_no_further_ranks(spark):
+    rows = [(i, [i, 1]) for i in range(8)]
+    once = spark.createDataFrame(rows, "id long, vector array<long>")
+    again = spark.createDataFrame(rows + rows[2:5] + [(3, [0, 0])], "id long, vector array<long>")
+    wanted = sorted(map(tuple, top_k(once, once, 3).collect()))
+    assert len(wanted) == 24
+    assert sorted(map(tuple, top_k(again, once, 3).collect())) == wanted
+    assert sorted(map(tuple, top_k(once, again, 3).collect())) == wanted
+
+
 def test_whole_numbers_need_finite_components(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([float("inf")],), ([None],), (None,), ([],)]
     got = spark.createDataFrame(rows, "v array<float>").select(whole_numbers("v", 256).alias("w")).collect()
