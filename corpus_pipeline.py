@@ -32,10 +32,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates, and every row without a doc_id."""
-    groups = near_duplicates(docs, size=5, percent=80)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the smallest doc_id of each group of near duplicates, and every row without a doc_id.
+
+    Rows are known by doc_id and text: a row repeated in both is kept once at most, and different texts
+    of one doc_id are documents of their own.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), size=5, percent=80)
+    groups = stored(groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_row"))
+                    .agg((F.max("component_id") != F.col("doc_id")).alias("copy"), F.count("*").alias("times")), "groups")
+    # mostly few or none, and known to be so once stored: no need to shuffle all texts for them
+    repeated = stored(groups.where("times > 1 and not copy").select("_row"), "repeated")
+    keyed = docs.withColumn("_row", row)
+    single = keyed.join(groups.where("times > 1 or copy").select("_row"), "_row", "left_anti")
+    first = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(first).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from streamtherm.llm.jaccard_join import near_duplicates
 
 ODD = [None, "", " \t\n", "one", "ONE", "one two three", "one two three", "One two\nthree", "\x85a b"]
@@ -52,3 +53,13 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a b c d e f")] * 2 + [(None, "a b c d e f"), (2, None)]
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, 2, 1), (1, 2, 1), (None, 2, 1), (2, 0, 2)]))
+
+
+def test_one_row_of_each_group_stays_when_rows_repeat(spark):
+    a, b, c = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (4, c), (4, c), (5, None), (5, None), (None, a), (None, a)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    kept = one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    wanted = [(1, a), (2, b), (3, c), (5, None), (None, a), (None, a)]
+    assert sorted(map(str, map(tuple, kept.select("doc_id", "text").collect()))) == sorted(map(str, wanted))
