@@ -14,11 +14,13 @@ from streamtherm.llm.boosted_rules import COUNTS, apply_rules, fit_rules
 from streamtherm.llm.jaccard_join import near_duplicates
 from streamtherm.llm.labelled import held_out
 from streamtherm.llm.line_crf import fit_line_model, score_quality
+from streamtherm.llm.near_vectors import near_vectors
 from streamtherm.llm.packing import pack_documents
 from streamtherm.llm.piece_tokens import encode_pieces
 from streamtherm.llm.token_counts import count_tokens
 from streamtherm.llm.token_files import read_tokens, write_tokens
 from streamtherm.llm.topk_search import top_k, whole_numbers
+from streamtherm.llm.whitening import fit_whitening, identity_error, whiten
 from streamtherm.session import new_work_path
 
 GOOD_FROM = 0.3
@@ -95,3 +97,29 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     pieces = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
     return pieces.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"), "parity", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest uncorrelated components of each vector, taken in steps of 1/64 from -1,000,000.
+
+    ``deviation`` is the vector's squared distance from the mean, times the squared number of vectors.
+    """
+    steps = F.transform(whole_numbers("embedding", 64), lambda x: x + 1_000_000)
+    vectors = table(spark, folder, "embeddings").select("vec_id", steps.alias("vector")).where("vector is not null")
+    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    n, *sums = vectors.agg(F.count("*"), *(F.sum(F.get("vector", F.lit(i))) for i in range(width))).first()
+    apart = F.zip_with("vector", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, total: n * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    whitening = fit_whitening(vectors, 32)
+    shares = F.array(*map(F.lit, whitening.explained.tolist())).cast("array<double>")
+    return whiten(vectors.withColumn("deviation", deviation), whitening).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(identity_error(vectors, whitening)).alias("identity_error"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more; each group's smallest id is kept."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return near_vectors(vectors, 0.93).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
