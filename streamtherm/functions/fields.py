@@ -22,12 +22,8 @@ def trim_ws(col: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: double quotes removed, split on commas, each trimmed.
-
-    Quotes are removed and the line's outer white space trimmed; the split on
-    a comma with its surrounding white space trims every inner field end.
-    """
-    return F.split(trim_ws(F.translate(line, '"', "")), r"\s*,\s*")
+    """Fields of a CSV line, without double quotes; :func:`field` trims the ones that are used."""
+    return F.split(F.translate(line, '"', ""), ",")
 
 
 def header_names(line: Column) -> Column:
@@ -36,9 +32,9 @@ def header_names(line: Column) -> Column:
 
 
 def field(fields: Column, position: int | Column) -> Column:
-    """1-based field of an array, null when the line is shorter."""
+    """1-based field of an array without outer white space, null when the line is shorter."""
     pos = position if isinstance(position, Column) else F.lit(position)
-    return F.try_element_at(fields, pos)
+    return trim_ws(F.try_element_at(fields, pos))
 
 
 def to_number(text: Column) -> Column:

@@ -10,6 +10,8 @@ of another shape or impossible dates such as February 30.  Two-digit years
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,54 +70,57 @@ def normalize_spacing(text: Column) -> Column:
 def try_parse(text: Column, pattern: str) -> Column:
     """Wall-clock time of text in a Spark datetime pattern; null when it does not fit.
 
-    Two-digit years 69-99 mean 19xx, the others 20xx.  Parsing goes through
-    the session zone, which must be UTC so that every wall-clock time exists.
+    Parsing goes through the session zone, which must be UTC so that every wall-clock time exists.
     """
-    ts = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
-    if "yy" in pattern and "yyyy" not in pattern:
-        ts = F.when(F.year(ts) >= 2069, ts - F.expr("INTERVAL 100 YEARS")).otherwise(ts)
-    return ts
+    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
 
 
 def _mdy_any_year(text: Column, pattern: str) -> Column:
-    """Month/day/year text with a two- or four-digit year.
+    """Month/day/year text with a two- or four-digit year; 69-99 mean 19xx, other two-digit years 20xx.
 
     The pattern is chosen from the width of the year, so each line is parsed
     once (a failed parse is costly: the parser signals it by an exception).
     """
-    year = F.regexp_extract(text, r"^\d{1,2}/\d{1,2}/(\d+)", 1)
-    return F.when(F.length(year) == 2, try_parse(text, pattern.format(y="yy"))).otherwise(
-        try_parse(text, pattern.format(y="yyyy")))
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    short = try_parse(text, pattern.format(y="yy"))
+    return (F.when(F.length(year) != 2, try_parse(text, pattern.format(y="yyyy")))
+            .when(year >= "69", short - F.expr("INTERVAL 100 YEARS")).otherwise(short))
+
+
+def _spaced_or_not(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """The text parsed as it is, which fits nearly always, else with its spacing put right."""
+    return F.coalesce(parse(text), parse(normalize_spacing(text)))
 
 
 def parse_with_format(text: Column, fmt: Column) -> Column:
     """Parse text by a file's format (seconds kept); text of another shape gives null."""
-    t = normalize_spacing(text)
-    expr = F.lit(None).cast("timestamp_ntz")
-    for name in ("mdy_12h_sec", "mdy_12h", "mdy_24h_sec", "mdy_24h", "iso_sec", "iso",
-                 "date_only"):
-        if name == "date_only":
-            parsed = F.coalesce(_mdy_any_year(t, MDY_PATTERNS[name]),
-                                try_parse(t, ISO_PATTERNS[name]))
-        elif name in MDY_PATTERNS:
-            parsed = _mdy_any_year(t, MDY_PATTERNS[name])
-        else:
-            parsed = try_parse(t, ISO_PATTERNS[name])
-        expr = F.when(fmt == name, parsed).otherwise(expr)
-    return expr
+    def parse(t: Column) -> Column:
+        dates = F.coalesce(_mdy_any_year(t, MDY_PATTERNS["date_only"]), try_parse(t, ISO_PATTERNS["date_only"]))
+        expr = F.when(fmt == "date_only", dates)
+        for name, pattern in MDY_PATTERNS.items():
+            if name != "date_only":
+                expr = expr.when(fmt == name, _mdy_any_year(t, pattern))
+        for name, pattern in ISO_PATTERNS.items():
+            if name != "date_only":
+                expr = expr.when(fmt == name, try_parse(t, pattern))
+        return expr
+
+    return _spaced_or_not(text, parse)
 
 
 def parse_iso_minutes(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with the seconds dropped; text without seconds gives null."""
-    parsed = try_parse(normalize_spacing(text), ISO_PATTERNS["iso_sec"])
+    parsed = _spaced_or_not(text, lambda t: try_parse(t, ISO_PATTERNS["iso_sec"]))
     return F.date_trunc("minute", parsed).cast("timestamp_ntz")
 
 
 def parse_date_and_time(date_text: Column, time_text: Column) -> Column:
     """Separate ``M/d/yy`` or ``M/d/yyyy`` date and ``H:mm`` or ``h:mm:ss AM`` time."""
-    t = normalize_spacing(F.concat_ws(" ", date_text, time_text))
-    return F.when(t.rlike(r"[AaPp][Mm]$"), _mdy_any_year(t, MDY_PATTERNS["mdy_12h_sec"])).otherwise(
-        _mdy_any_year(t, MDY_PATTERNS["mdy_24h"]))
+    def parse(t: Column) -> Column:
+        return F.when(F.upper(F.right(t, F.lit(1))) == "M", _mdy_any_year(t, MDY_PATTERNS["mdy_12h_sec"])).otherwise(
+            _mdy_any_year(t, MDY_PATTERNS["mdy_24h"]))
+
+    return _spaced_or_not(F.concat_ws(" ", date_text, time_text), parse)
 
 
 def truncate_to_hour(ts: Column) -> Column:

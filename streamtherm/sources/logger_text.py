@@ -152,7 +152,7 @@ def _file_info(catalog: DataFrame) -> DataFrame:
 
 
 def _pick(fields: Column, pos: Column) -> Column:
-    return F.when(pos > 0, F.try_element_at(fields, pos))
+    return F.when(pos > 0, field(fields, pos))
 
 
 def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     # logger records
     lg_time, lg_temp_txt = field(f, 2), field(f, 3)
     later_nonempty = F.size(F.filter(F.slice(f, 4, F.greatest(F.size(f), F.lit(1))),
-                                     lambda x: x != "")) > 0
+                                     lambda x: trim_ws(x) != "")) > 0
     # processed series
     cl_time, cl_temp_txt = _pick(f, F.col("dt_pos")), _pick(f, F.col("temp_pos"))
     # split columns
@@ -210,16 +210,20 @@ def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def readings_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Timed Celsius readings: lines without a reason, Fahrenheit files converted."""
+    """Timed Celsius readings: lines without a reason, Fahrenheit files converted.
+
+    Each line is turned into one reading or none.  A filter on ``reason`` would be moved below the
+    parsing and have every line parsed twice.
+    """
     temp = F.when(F.col("convert"), (F.col("temp_raw") - 32) * 5 / 9).otherwise(F.col("temp_raw"))
-    return parsed.where(F.col("reason").isNull()).select(
-        "file_id", "site", "medium", "watershed", "seq", "ts", temp.alias("temp"))
+    reading = F.struct("file_id", "site", "medium", "watershed", "seq", "ts", temp.alias("temp"))
+    return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(reading))))
 
 
 def unparsed_from_parsed(parsed: DataFrame) -> DataFrame:
     """Lines after the preamble that give no reading, with the reason."""
-    return parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "preamble")).select(
-        "file_id", "line_no", "reason")
+    line = F.struct("file_id", "line_no", "reason")
+    return parsed.select(F.inline(F.when(F.col("reason") != "preamble", F.array(line))))
 
 
 def read_logger_lines(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
