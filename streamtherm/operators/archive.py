@@ -57,7 +57,7 @@ def site_changes(archive: DataFrame, season_series: DataFrame) -> DataFrame:
         .otherwise("absent").alias("status"))
 
 
-def _merge_rows(rows: DataFrame) -> DataFrame:
+def merge_rows(rows: DataFrame) -> DataFrame:
     """One row per slot: the latest season's value (its null included), a rerun
     of a season winning over the stored copy; else the largest stored value.
 
@@ -95,7 +95,7 @@ def write_archive(archive: DataFrame, path: str) -> None:
     """Write an archive as the table at ``path``, one row per slot."""
     rows = archive.select(*SLOT, F.lit(None).cast("int").alias("season"),
                           F.lit(False).alias("incoming"), "temp")
-    _write_partitions(_merge_rows(rows), path)
+    _write_partitions(merge_rows(rows), path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +116,7 @@ def upsert_seasons(spark: SparkSession, path: str, season_rows: DataFrame) -> No
         .join(touched, PARTITIONS, "left_semi")
         .select(*SLOT, "season", F.lit(False).alias("incoming"), "temp", "water_year")
     )
-    _write_partitions(_merge_rows(stored.unionByName(incoming).drop("water_year")), path,
+    _write_partitions(merge_rows(stored.unionByName(incoming).drop("water_year")), path,
                       touched_only=True)
 
 
@@ -124,7 +124,7 @@ def with_seasons(archive: DataFrame, season_rows: DataFrame) -> DataFrame:
     """Archive and season rows together, one row per slot, the latest season winning."""
     stored = archive.select(*SLOT, F.lit(None).cast("int").alias("season"), F.lit(False).alias("incoming"), "temp")
     new = season_rows.select(*SLOT, F.col("season").cast("int"), F.lit(True).alias("incoming"), "temp")
-    return _merge_rows(stored.unionByName(new)).select(*ARCHIVE_COLUMNS)
+    return merge_rows(stored.unionByName(new)).select(*ARCHIVE_COLUMNS)
 
 
 def select_sites(archive: DataFrame, shortlist: Sequence[str] | None = None) -> DataFrame:
@@ -143,10 +143,11 @@ def site_matrix(long_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     at the slot, null for gaps.  A table's width follows its own sites, so
     there is no limit on their number.  Of several values the largest counts.
     """
-    cells = long_rows.groupBy(*keys, "ts", "site").agg(F.max("temp").alias("temp"))
-    rows = cells.groupBy(*keys, "ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("site", "temp"))).alias("_cells"))
-    tables = long_rows.groupBy(*keys).agg(F.sort_array(F.collect_set("site")).alias("sites"))
-    return rows.join(tables, list(keys)).select(
-        *keys, "ts", "sites",
-        F.transform("sites", lambda site: F.try_element_at(F.col("_cells"), site)).alias("temps"))
+    keys = list(keys)
+    series = persist_for_job(long_rows.select(*keys, "site").distinct())
+    # every slot gets a row for each of its table's sites, so that sorted values line up with ``sites``
+    absent = long_rows.select(*keys, "ts").distinct().join(series, keys).withColumn("temp", F.lit(None).cast("double"))
+    cells = (long_rows.select(*keys, "ts", "site", "temp").unionByName(absent)
+             .repartition(*keys, "ts").groupBy(*keys, "ts", "site").agg(F.max("temp").alias("temp")))
+    rows = cells.groupBy(*keys, "ts").agg(F.sort_array(F.collect_list(F.struct("site", "temp"))).alias("_cells"))
+    return rows.select(*keys, "ts", F.col("_cells.site").alias("sites"), F.col("_cells.temp").alias("temps"))

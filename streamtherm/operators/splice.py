@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtherm.operators.decisions import current_splices
+from streamtherm.operators.edits import mask_edits, trim_deployment
 from streamtherm.operators.normalize import file_starts_off_hour, fixed_time
 from streamtherm.operators.seasons import SERIES, selected_files
 from streamtherm.session import persist_for_job
@@ -179,13 +180,14 @@ def stitch(kept: DataFrame, grid: DataFrame, selection: DataFrame) -> DataFrame:
 
 
 def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
-                    readings: DataFrame, windows: DataFrame) -> DataFrame:
+                    readings: DataFrame, windows: DataFrame, deployment_bounds: DataFrame,
+                    edit_marks: DataFrame) -> DataFrame:
     """Complete the tail of each series whose readings stop before its window ends.
 
     The donor is the first selected file of the same site and medium in the
     following season.  The series keeps its values up to its last non-null
     reading ``last_ts``; slots after it take the donor's (time-fixed) reading
-    at that slot.  Rows: the series' grid slots with ``temp`` and ``source``
+    at that slot, unless the donor's season trims or masks it.  Rows: the series' grid slots with ``temp`` and ``source``
     (``season``, ``backfill`` or null for a remaining gap).
     """
     last = stitched.groupBy(*SERIES).agg(
@@ -209,8 +211,10 @@ def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
         .join(plan, "donor_file")
         .withColumn("ts", fixed_time(F.col("raw_ts"), F.col("time_fix"), F.col("off_hour")))
         .where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts")))
-        .select(*SERIES, "ts", F.lit(0).alias("priority"), "temp")
+        .select("site", "medium", (F.col("season") + 1).alias("season"), "ts", "temp")
     )
+    donor = mask_edits(trim_deployment(donor, deployment_bounds), edit_marks).select(
+        "site", "medium", (F.col("season") - 1).alias("season"), "ts", F.lit(0).alias("priority"), "temp")
     own = stitched.select(*SERIES, "ts", F.lit(1).alias("priority"), "temp")
     series = persist_for_job(stitched.select(*SERIES).distinct())
     filled = align_to_grid(grid.join(series, SERIES, "left_semi"),

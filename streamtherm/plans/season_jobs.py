@@ -9,8 +9,9 @@ from streamtherm.operators import archive, decisions, edits, quality, resample,
 from streamtherm.operators import validation
 from streamtherm.operators.normalize import round_if_off_hour
 from streamtherm.plans.downloads import READINGS_CHAIN_SQL
+from streamtherm.plans.refresh import backfilled_seasons
 from streamtherm.plans.study import SERIES, Study
-from streamtherm.session import new_work_path, persist_for_job
+from streamtherm.session import new_work_path
 from streamtherm.sinks import files as sinks
 
 # Season whose cleaned series are appended to the archive by the append jobs.
@@ -73,9 +74,7 @@ def stitch_season(spark: SparkSession, root: str) -> DataFrame:
 def backfill_season(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned seasons whose tails are completed from the first file of the following season."""
     s = Study(spark, root)
-    blanked = edits.blank_out_of_bounds(s.stitched, s.tables.deployment_bounds)
-    cleaned = persist_for_job(edits.mask_edits(blanked, s.tables.edit_marks))
-    return splice.backfill_season(cleaned, s.grid, s.selection, s.readings, s.windows)
+    return backfilled_seasons(s, s.selection)
 
 
 def trim_deployment(spark: SparkSession, root: str) -> DataFrame:
@@ -661,8 +660,13 @@ donor_times AS (
   JOIN readings r ON r.file_id = d.donor
   LEFT JOIN off_hour o ON o.file_id = d.donor),
 donor_vals AS (
-  SELECT site, medium, season, ts, max(temp) AS temp FROM donor_times
-  WHERE last_ts IS NULL OR ts > last_ts GROUP BY site, medium, season, ts)
+  SELECT d.site, d.medium, d.season, d.ts, max(d.temp) AS temp FROM donor_times d
+  LEFT JOIN bounds b ON b.site = d.site AND b.medium = d.medium AND b.season = d.season + 1
+  WHERE (d.last_ts IS NULL OR d.ts > d.last_ts)
+    AND NOT coalesce(d.ts < b.first_valid_ts, false) AND NOT coalesce(d.ts > b.last_valid_ts, false)
+    AND NOT EXISTS (SELECT 1 FROM spans m WHERE m.site = d.site AND m.medium = d.medium
+                    AND m.season = d.season + 1 AND d.ts BETWEEN m.lo AND m.hi)
+  GROUP BY d.site, d.medium, d.season, d.ts)
 SELECT g.site, g.medium, g.season, g.ts, coalesce(g.temp, v.temp) AS temp,
        CASE WHEN g.temp IS NOT NULL THEN 'season' WHEN v.temp IS NOT NULL THEN 'backfill' END
          AS source

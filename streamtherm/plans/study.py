@@ -23,11 +23,16 @@ SERIES = seasons.SERIES
 
 
 class Study:
-    """Lazily built frames over the tables in one folder."""
+    """Lazily built frames over the tables in one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``frames`` takes the place of the properties that it names, for a job that has them already or works
+    on a part of the study.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **frames: DataFrame):
         self.spark = prepare(spark)
         self.tables = Tables(spark, root)
+        vars(self).update(frames)
 
     # downloads --------------------------------------------------------
     @cached_property

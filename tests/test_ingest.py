@@ -53,22 +53,23 @@ def test_a_run_stopped_within_its_log_entry_is_loaded_again(spark, sf0001):
     assert same_rows(spark_rows(got), _expected(spark, sf0001))
 
 
-def test_stream_restart_keeps_each_reading_once(spark, sf0001):
+def test_downloads_split_over_batches_and_a_restart_give_all_readings(spark, sf0001):
     t = Tables(spark, sf0001)
     source = new_work_path(spark, "test_arriving_lines")
     out = new_work_path(spark, "test_line_stream")
-    staged = t.logger_lines.withColumn("_part", F.abs(F.hash("file_id")) % 3)
-    for k in range(2):
-        staged.where(F.col("_part") == k).drop("_part").coalesce(1) \
-            .write.parquet(os.path.join(source, f"arrival={k}"))
-    line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out)
+    # every download's header arrives first, and its later lines in two other files
+    part = F.least(F.floor(F.col("line_no") / 150), F.lit(2))
+    staged = t.logger_lines.withColumn("_part", part)
+
+    def arrive(k: int) -> None:
+        staged.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(os.path.join(source, f"arrival={k}"))
+        line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out, batch_bytes="1")
+
+    arrive(0)
     first = line_stream.stream_readings(spark, out).count()
-    # restart after more lines arrive; the earlier batches are not replayed
-    staged.where(F.col("_part") == 2).drop("_part").coalesce(1) \
-        .write.parquet(os.path.join(source, "arrival=2"))
-    line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out)
+    arrive(1)
+    arrive(2)
     got = line_stream.stream_readings(spark, out)
-    assert got.count() >= first
+    assert 0 < first < got.count()
     assert same_rows(spark_rows(got), _expected(spark, sf0001))
-    unparsed = line_stream.stream_unparsed(spark, out)
-    assert spark_rows(unparsed) == spark_rows(downloads.unparsed_lines(spark, sf0001))
+    assert spark_rows(line_stream.stream_unparsed(spark, out)) == spark_rows(downloads.unparsed_lines(spark, sf0001))
