@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtherm.operators import edits, partner
 from streamtherm.plans.study import Study
@@ -50,13 +51,17 @@ def export_logger_layout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_partner_data(spark: SparkSession, root: str) -> DataFrame:
-    """Whole partner job: quarantine unmapped labels, fill archive gaps, write the archive."""
+    """Whole partner job: quarantine unmapped labels, fill archive gaps, write the archive.
+
+    The written archive keeps its air rows; the returned rows are the water rows.
+    """
     s = Study(spark, root)
     out = new_work_path(spark, "partner_ingest")
     partner.unmapped_labels(s.site_ids).write.parquet(out + "/unmapped_labels")
     filled = partner.fill_archive_from_partner(s.tables.archive_hourly, s.partner_hourly)
-    filled.write.partitionBy("watershed", "medium").parquet(out + "/archive")
-    return spark.read.parquet(out + "/archive").select(
+    others = s.tables.archive_hourly.where("medium <> 'water'").withColumn("filled", F.lit(False))
+    filled.unionByName(others.select(filled.columns)).write.partitionBy("watershed", "medium").parquet(out + "/archive")
+    return spark.read.parquet(out + "/archive").where("medium = 'water'").select(
         "watershed", "medium", "site", "ts", "temp", "filled")
 
 # DuckDB statements of what the partner jobs return, over the tables as views.

@@ -13,6 +13,7 @@ from streamtherm.plans.refresh import backfilled_seasons
 from streamtherm.plans.study import SERIES, Study
 from streamtherm.session import new_work_path
 from streamtherm.sinks import files as sinks
+from streamtherm.sources.matrix_files import read_site_matrix
 
 # Season whose cleaned series are appended to the archive by the append jobs.
 APPEND_SEASON = 2021
@@ -246,6 +247,12 @@ def rebuild_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive.read_archive(spark, path)
 
 
+def _write_all_years(s: Study, rows: DataFrame, path: str) -> None:
+    """Wide tables per watershed and medium over the archive and every cleaned season."""
+    keys = ["watershed", "medium"]
+    sinks.write_matrix(archive.site_matrix(archive.with_seasons(s.tables.archive_hourly, rows), keys), path, keys)
+
+
 def write_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Writes annual and all-years wide tables per watershed and medium.
 
@@ -257,10 +264,18 @@ def write_matrix(spark: SparkSession, root: str) -> DataFrame:
     rows = _all_slots(s)
     annual = archive.site_matrix(rows, ["watershed", "medium", "season"])
     sinks.write_matrix(annual, out + "/annual", ["watershed", "medium", "season"])
-    all_years = archive.site_matrix(archive.with_seasons(s.tables.archive_hourly, rows), ["watershed", "medium"])
-    sinks.write_matrix(all_years, out + "/all_years", ["watershed", "medium"])
+    _write_all_years(s, rows, out + "/all_years")
     return annual
 
+
+def reload_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the all-years wide tables and reads every cell back from their files."""
+    s = Study(spark, root)
+    path = new_work_path(spark, "matrix") + "/all_years"
+    _write_all_years(s, _all_slots(s), path)
+    return read_site_matrix(spark, path, ["watershed", "medium"])
+
+
 # DuckDB statement of the current deployment bounds, over the tables as views.
 CURRENT_BOUNDS_SQL = """
 WITH latest AS (

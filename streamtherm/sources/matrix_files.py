@@ -18,7 +18,7 @@ from streamtherm.sinks.files import MATRIX_TIMES
 def read_site_matrix(spark: SparkSession, path: str, key_cols: Sequence[str] = ()) -> DataFrame:
     """Long rows ``key_cols..., site, ts, temp`` of the matrix files under ``path``.
 
-    Gaps give no row.  The key columns come from the folder names.
+    Every cell gives a row; gaps, which are ``NA`` or empty, have a null ``temp``.  The key columns come from the folder names.
     """
     fields = F.split("value", ",", -1)
     before = len(MATRIX_TIMES.split(","))
@@ -29,7 +29,7 @@ def read_site_matrix(spark: SparkSession, path: str, key_cols: Sequence[str] = (
     cells = rows.join(heads, "file").select(
         *key_cols, F.col("cells")[0].alias("time"),
         F.explode(F.slice(F.arrays_zip("names", "cells"), F.lit(before + 1), F.size("names"))).alias("cell"))
-    return cells.where("cell.cells <> 'NA'").select(
+    return cells.select(
         *key_cols, F.col("cell.names").alias("site"),
         F.to_timestamp_ntz("time", F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-        F.col("cell.cells").cast("double").alias("temp"))
+        F.when(~F.col("cell.cells").isin("NA", ""), F.col("cell.cells").cast("double")).alias("temp"))

@@ -15,19 +15,28 @@ from tests.helpers import same_rows, spark_rows
 KEYS = ["watershed", "medium", "season"]
 
 
-def _long_values(spark, root):
-    s = Study(spark, root)
-    rows = archive.with_registry_watershed(s.stacked, s.tables.site_registry)
-    return (rows.where(F.col("temp").isNotNull())
-            .groupBy(*KEYS, "site", "ts").agg(F.max("temp").alias("temp")))
-
-
 def test_matrix_files_round_trip(spark, sf0001):
     wide = season_jobs.site_matrix(spark, sf0001)
     path = new_work_path(spark, "test_matrix")
     sinks.write_matrix(wide, path, KEYS)
-    back = read_site_matrix(spark, path, KEYS).select(*KEYS, "site", "ts", "temp")
-    assert same_rows(spark_rows(back), spark_rows(_long_values(spark, sf0001)))
+    cells = wide.select(*KEYS, "ts", F.explode(F.arrays_zip("sites", "temps")).alias("cell")).select(
+        *KEYS, F.col("cell.sites").alias("site"), "ts", F.col("cell.temps").alias("temp"))
+    back = read_site_matrix(spark, path, KEYS).select(*cells.columns)
+    assert back.where("temp is null").count() > 0
+    assert same_rows(spark_rows(back), spark_rows(cells))
+
+
+def test_odd_names_and_numbers_come_back(spark):
+    # made-up sites and readings; on March 8, 2020 many clocks skipped from 02:00 to 03:00
+    rows = [("é B.1", "2020-03-08 02:00:00", 0.1 + 0.2), ("a", "2020-03-08 02:00:00", -1e-7), ("a", "2020-03-08 02:30:00", None),
+            ("é B.1", "2020-11-01 01:00:00", 1 / 3)]
+    long = spark.createDataFrame(rows, "site string, ts string, temp double").withColumn(
+        "ts", F.col("ts").cast("timestamp_ntz")).withColumn("watershed", F.lit("W"))
+    path = new_work_path(spark, "test_matrix")
+    sinks.write_matrix(archive.site_matrix(long, ["watershed"]), path, ["watershed"])
+    got = {(r.site, str(r.ts)): r.temp for r in read_site_matrix(spark, path, ["watershed"]).collect()}
+    wanted = {(site, ts): None for site in ("a", "é B.1") for _, ts, _ in rows}
+    assert got == wanted | {(site, ts): temp for site, ts, temp in rows}
 
 
 def test_matrix_rows_are_all_grid_slots(spark, odd):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streamtherm.plans import (
-    archive_jobs, downloads, ingest_jobs, partner_jobs, publish, season_jobs,
+    analysis_jobs, archive_jobs, downloads, ingest_jobs, partner_jobs, publish, season_jobs,
 )
 from streamtherm.plans.oracles import ORACLE_SQL
 from tests.helpers import duck, duck_rows, same_rows, spark_rows
@@ -17,6 +17,7 @@ JOBS = {
     **{name: getattr(partner_jobs, name) for name in partner_jobs.PARTNER_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.DECISION_ORACLES},
     **{name: getattr(season_jobs, name) for name in season_jobs.SEASON_ORACLES},
+    **{name: getattr(analysis_jobs, name) for name in analysis_jobs.ANALYSIS_ORACLES},
     **{name: getattr(publish, name) for name in publish.PUBLISH_ORACLES},
 }
 
