@@ -9,6 +9,7 @@ belongs to the part that holds its first byte.  So the parts' counts add up to t
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from streamtherm.llm.text_arrays import lines, slices, utf8
 #: How texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space on which the pattern's look-ahead would run out of memory.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 @lru_cache(2)
 def byte_encoding(path: str):
@@ -35,6 +39,20 @@ def byte_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), length
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The text's ids, however long its runs of white space.
+
+    The pattern takes a run as one piece, without its last character if anything follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start: run.start()])
+        ids += encoding._encode_single_piece(text[run.start(): end].encode())
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def count_tokens(docs: DataFrame, ranks: str, fields: Sequence[str] = ("text",)) -> DataFrame:
     """Tokens of each line of each field: doc_id, field, line (from 0), n_bytes, n_tokens.
 
@@ -50,7 +68,7 @@ def count_tokens(docs: DataFrame, ranks: str, fields: Sequence[str] = ("text",))
             whole = batch.column("_whole")
             data, offsets = utf8(whole)
             part = lines(data, offsets)
-            sizes = [np.array(encoding.encode_ordinary(text), np.int64) for text in whole.to_pylist()]
+            sizes = [np.array(token_ids(encoding, text), np.int64) for text in whole.to_pylist()]
             tokens = np.array([len(x) for x in sizes])
             sizes = length[np.concatenate(sizes)] if len(sizes) else np.zeros(0, np.int64)
             first = np.cumsum(sizes) - sizes  # the texts follow each other in ``data`` as well

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from streamtherm.llm.jobs import tokenizer_file
 from streamtherm.llm.packing import first_fit, pack_documents
 from streamtherm.llm.piece_tokens import encode_pieces
-from streamtherm.llm.token_counts import byte_encoding, count_tokens
+from streamtherm.llm.token_counts import byte_encoding, count_tokens, token_ids
 from streamtherm.llm.token_files import read_tokens, write_tokens
 
 ODD = [None, "", " ", "a\x85b \xa0c", "É é K\n\n ǅ", "it's 'tis x'", "ΑΣ ΑΣΑ", "  two  spaces ", "x" * 5000,
@@ -112,3 +112,15 @@ def test_a_token_belongs_to_the_line_of_its_first_byte(spark):
         wanted[[0, 0, 1, 2, 3][at]] += 1
         at += len(part)
     assert [r.n_tokens for r in count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken")).orderBy("line").collect()] == wanted
+
+
+def test_very_long_runs_of_white_space(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding, _ = byte_encoding(ranks)
+    for text in ["a" + " " * 150_000 + "b", " \n" * 60_000, "x\u3000" + "\t" * 120_000 + "\n. y" + " " * 130_000 + "\nz"]:
+        assert token_ids(encoding, text) == encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b\nc"), (2, " " * 1_000_000), (3, None)], "doc_id long, text string")
+    rows = count_tokens(docs, ranks).collect()
+    assert sorted((r.doc_id, r.line, r.n_bytes) for r in rows) == [(1, 0, 2_000_003), (1, 1, 1), (2, 0, 1_000_000), (3, 0, 0)]
+    assert {r.doc_id: r.n_tokens for r in rows if r.line == 0}[2] == len(encoding._encode_single_piece(b" " * 1_000_000))
+    assert count_tokens(docs.limit(0), ranks).count() == 0
