@@ -48,6 +48,45 @@ def daily_temperatures(archive: DataFrame) -> DataFrame:
     return daily.withColumn("max_7day", F.when(F.count(F.lit(1)).over(week) == 7, F.avg("max_temp").over(week)))
 
 
+def warming_trends(daily: DataFrame) -> DataFrame:
+    """Yearly change of each site's monthly mean temperature: the median slope between every two years.
+
+    A month counts in the years in which all of its dates have values.  One odd year hardly moves the trend.
+    """
+    key = ["watershed", "site", "month"]
+    months = (
+        daily.groupBy("watershed", "site", F.month("date").alias("month"), F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_dates"), F.day(F.last_day(F.min("date"))).alias("_length"), F.avg("mean_temp").alias("value"))
+        .where("_dates = _length").select(*key, "year", "value")
+    )
+    later = months.select(*key, F.col("year").alias("_year"), F.col("value").alias("_value"))
+    slope = (F.col("_value") - F.col("value")) / (F.col("_year") - F.col("year"))
+    trends = months.join(later, key).where("_year > year").groupBy(*key).agg(F.median(slope).alias("trend"))
+    years = months.groupBy(*key).agg(F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"),
+                                     F.max("year").alias("last_year"), F.avg("value").alias("mean_temp"))
+    return years.join(trends, key)
+
+
+def archive_changes(before: DataFrame, after: DataFrame, site_registry: DataFrame, study_settings: DataFrame) -> DataFrame:
+    """Shared archive values that were added, changed or removed between two versions of the archive.
+
+    A null value and a missing row both count as no value.  Retired sites and dates before a watershed's
+    share date are left out.  Both versions meet in one aggregation, in which repeated rows collapse.
+    """
+    slot = [*ARCHIVE_SERIES, "ts"]
+    value = lambda new: F.max(F.when(F.col("_new") == new, F.col("temp")))
+    old, new = F.col("old_temp"), F.col("new_temp")
+    change = (F.when(old.isNull() & new.isNotNull(), "added").when(old.isNotNull() & new.isNull(), "removed")
+              .when(F.abs(old - new) >= 1e-6, "changed"))
+    shared = F.broadcast(study_settings.select("watershed", "share_since"))
+    active = lambda rows: (rows.join(shared, "watershed").where(F.to_date("ts") >= F.col("share_since"))
+                           .join(site_registry.where("retired").select("site"), "site", "left_anti"))
+    both = active(before).select(*slot, "temp", F.lit(False).alias("_new")).unionByName(
+        active(after).select(*slot, "temp", F.lit(True).alias("_new")))
+    return (both.groupBy(*slot).agg(value(False).alias("old_temp"), value(True).alias("new_temp"))
+            .select(*slot, change.alias("change"), "old_temp", "new_temp").where("change is not null"))
+
+
 def air_water_sensitivity(archive: DataFrame) -> DataFrame:
     """The straight line that a site's daily mean water temperatures follow over its daily mean air temperatures.
 

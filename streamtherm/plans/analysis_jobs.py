@@ -10,6 +10,8 @@ from streamtherm.plans.archive_jobs import ARCHIVE_GRID_SQL, regrid_archive
 from streamtherm.plans.partner_jobs import PARTNER_HOURLY_SQL
 from streamtherm.plans.season_jobs import REBUILD_SQL, SEASON_CHAIN_SQL
 from streamtherm.plans.study import Study
+from streamtherm.session import new_work_path, persist_for_job
+from streamtherm.sinks import files as sinks
 
 
 def _whole_record(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +31,19 @@ def daily_temperatures(spark: SparkSession, root: str) -> DataFrame:
     return analysis.daily_temperatures(_whole_record(spark, root))
 
 
+def warming_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each site's water warms or cools over the years, month by month."""
+    return analysis.warming_trends(persist_for_job(daily_temperatures(spark, root)))
+
+
+def publish_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the shared values that merging the cleaned seasons changes in the archive."""
+    t = Study(spark, root).tables
+    rows = persist_for_job(analysis.archive_changes(t.archive_hourly, _whole_record(spark, root), t.site_registry, t.study_settings))
+    sinks.write_corrections(rows, new_work_path(spark, "corrections"))
+    return rows
+
+
 def air_water_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """How strongly each site's water follows the air, from daily means."""
     return analysis.air_water_sensitivity(_whole_record(spark, root))
@@ -67,6 +82,31 @@ SELECT d.*, (SELECT CASE WHEN count(*) = 7 THEN avg(e.max_temp) END FROM daily e
              WHERE e.watershed = d.watershed AND e.site = d.site AND e.date BETWEEN d.date - 3 AND d.date + 3) AS max_7day
 FROM daily d
 """
+TRENDS_SQL = f"""
+WITH days AS ({DAILY_SQL}),
+months AS (
+  SELECT watershed, site, CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year, avg(mean_temp) AS value
+  FROM days GROUP BY ALL HAVING count(*) = day(last_day(min(date)))),
+slopes AS (
+  SELECT a.watershed, a.site, a.month, median((b.value - a.value) / (b.year - a.year)) AS trend
+  FROM months a JOIN months b ON b.watershed = a.watershed AND b.site = a.site AND b.month = a.month AND b.year > a.year
+  GROUP BY ALL)
+SELECT m.watershed, m.site, m.month, count(*) AS n_years, min(m.year) AS first_year, max(m.year) AS last_year,
+       avg(m.value) AS mean_temp, any_value(s.trend) AS trend
+FROM months m JOIN slopes s USING (watershed, site, month) GROUP BY ALL
+"""
+CORRECTIONS_SQL = f"""
+WITH whole AS ({REBUILD_SQL}),
+old AS (SELECT watershed, medium, site, ts, max(temp) AS temp FROM archive_hourly GROUP BY ALL),
+pairs AS (
+  SELECT watershed, medium, site, ts, o.temp AS old_temp, n.temp AS new_temp
+  FROM old o FULL JOIN whole n USING (watershed, medium, site, ts))
+SELECT watershed, medium, site, ts,
+       CASE WHEN old_temp IS NULL THEN 'added' WHEN new_temp IS NULL THEN 'removed' ELSE 'changed' END AS change, old_temp, new_temp
+FROM pairs p JOIN study_settings s USING (watershed)
+WHERE CAST(ts AS DATE) >= share_since AND NOT EXISTS (SELECT 1 FROM site_registry r WHERE r.site = p.site AND r.retired)
+  AND ((old_temp IS NULL) <> (new_temp IS NULL) OR abs(old_temp - new_temp) >= 0.000001)
+"""
 SENSITIVITY_SQL = f"""
 WITH whole AS ({REBUILD_SQL}),
 means AS (
@@ -111,4 +151,6 @@ ANALYSIS_ORACLES: dict[str, str] = {
     "daily_temperatures": DAILY_SQL,
     "air_water_sensitivity": SENSITIVITY_SQL,
     "decision_slices": SLICES_SQL,
+    "warming_trends": TRENDS_SQL,
+    "publish_corrections": CORRECTIONS_SQL,
 }

@@ -68,7 +68,7 @@ def _batch_writer(files: DataFrame, out_dir: str):
 
 
 def run_line_stream(spark: SparkSession, source_dir: str, files: DataFrame, out_dir: str,
-                    batch_bytes: str = "1g", timeout_s: float | None = None) -> None:
+                    batch_bytes: int = 1 << 30, timeout_s: float | None = None) -> None:
     """Process every line file now in ``source_dir`` and stop (restartable).
 
     ``files`` is the table of downloaded files (folder attributes of each file); ``out_dir`` receives the

@@ -42,6 +42,27 @@ def test_water_follows_air_along_a_line(spark):
     assert (row.slope, row.intercept, row.r2) == (pytest.approx(0), pytest.approx(3.3), None)
 
 
+def test_one_odd_year_hardly_moves_a_trend(spark):
+    # whole Februaries of 5, 6, 30 and 9 degrees in 2000, 2001, 2003 and 2004, and one of 2002 without its last day
+    means = {2000: 5.0, 2001: 6.0, 2002: 99.0, 2003: 30.0, 2004: 9.0}
+    rows = [("W", "A", dt.date(y, 2, 1) + dt.timedelta(days=d), t) for y, t in means.items()
+            for d in range(29 if y % 4 == 0 else 27 if y == 2002 else 28)] + [("W", "A", dt.date(2000, 3, 1), 1.0)]
+    got = analysis.warming_trends(spark.createDataFrame(rows, "watershed string, site string, date date, mean_temp double")).collect()
+    # slopes: 1, 25/3, 1, 12, 1, -21
+    assert [tuple(r) for r in got] == [("W", "A", 2, 4, 2000, 2004, 12.5, 1.0)]
+
+
+def test_changes_name_values_added_changed_and_removed(spark):
+    before = archive(spark, [("water", 5, h, t) for h, t in enumerate([1.0, 2.0, None, 4.0, 5.0])] + [("water", 5, 0, None), ("air", 1, 0, 1.0)])
+    after = archive(spark, [("water", 5, h, t) for h, t in enumerate([1.0, 2.5, 3.0, None])] + [("water", 5, 9, None), ("air", 1, 0, 2.0)])
+    sites = spark.createDataFrame([("A", False), ("B", True)], "site string, retired boolean")
+    settings = spark.createDataFrame([("W", dt.date(2020, 3, 4))], "watershed string, share_since date")
+    got = analysis.archive_changes(before, after, sites, settings).collect()
+    assert {(r.ts.hour, r.change, r.old_temp, r.new_temp) for r in got} == {
+        (1, "changed", 2.0, 2.5), (2, "added", None, 3.0), (3, "removed", 4.0, None), (4, "removed", 5.0, None)}
+    assert analysis.archive_changes(before, after, sites.withColumn("retired", F.lit(True)), settings).count() == 0
+
+
 def test_gaps_are_as_long_as_possible(spark):
     temps = [None, None, 1.0, None, 2.0, 3.0, None, None, None]
     gridded = archive(spark, [("water", 0, h, t) for h, t in enumerate(temps)] + [("air", 0, h, None) for h in range(3)])

@@ -63,7 +63,7 @@ def test_downloads_split_over_batches_and_a_restart_give_all_readings(spark, sf0
 
     def arrive(k: int) -> None:
         staged.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(os.path.join(source, f"arrival={k}"))
-        line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out, batch_bytes="1")
+        line_stream.run_line_stream(spark, source + "/arrival=*", t.logger_files, out, batch_bytes=1)
 
     arrive(0)
     first = line_stream.stream_readings(spark, out).count()
