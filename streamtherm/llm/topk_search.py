@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATE_BLOCK = 20_000
-QUERY_BLOCK = 500
+QUERY_BLOCK = 20_000  # every candidate is copied once for each block of queries
 
 
 def whole_numbers(vector: str, scale: int) -> Column:
@@ -70,11 +70,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both frames have a whole-numbered ``id`` and ``vector``, an array of whole numbers; shorter
     vectors count as ending in zeros.  Rows with a null id or vector take no part, a candidate with the
     query's id isn't among its results, and ties go to the smaller id.  Products must fit 64 bits.
-    An id counts once in either frame; if its rows have different vectors, the greatest vector counts.
+    Repeated rows count once.  Candidates of one id with different vectors are all searched; of such queries,
+    the greatest vector counts.
     """
-    known = lambda df: (df.select(F.col("id").cast("long"), "vector").where("id is not null and vector is not null")
-                        .groupBy("id").agg(F.max("vector").alias("vector")))
-    queries, candidates = known(queries), known(candidates)
+    known = lambda df: df.select(F.col("id").cast("long"), "vector").where("id is not null and vector is not null").distinct()
+    queries, candidates = known(queries).groupBy("id").agg(F.max("vector").alias("vector")), known(candidates)
     query_blocks = 1 + queries.count() // QUERY_BLOCK
     candidate_blocks = 1 + candidates.count() // CANDIDATE_BLOCK
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))

@@ -34,6 +34,8 @@ def test_repeated_rows_take_no_further_ranks(spark):
     assert len(wanted) == 24
     assert sorted(map(tuple, top_k(again, once, 3).collect())) == wanted
     assert sorted(map(tuple, top_k(once, again, 3).collect())) == wanted
+    two = spark.createDataFrame([(3, [9, 0]), (3, [0, 1])], "id long, vector array<long>")
+    assert sorted(map(tuple, top_k(once.where("id = 5"), two, 3).collect())) == [(5, 1, 3, 45), (5, 2, 3, 1)]
 
 
 def test_whole_numbers_need_finite_components(spark):
