@@ -53,9 +53,17 @@ def test_readings_after_recovery_give_way_to_the_next_download(spark):
     readings = spark.createDataFrame([(2, at(1), 9.0), (2, at(2), 10.0), (2, at(3), 11.0), (2, at(4), 12.0)],
                                      "file_id bigint, ts timestamp_ntz, temp double")
     windows = spark.createDataFrame([(*key, "none"), (*SERIES, "none")], f"{KEYS}, time_fix string")
-    filled = splice.backfill_season(season, season.drop("temp"), selection, readings, windows)
-    assert [(r.temp, r.source) for r in filled.orderBy("ts").collect()] == [
-        (1, "season"), (2, "season"), (10, "backfill"), (11, "backfill")]
+
+    def filled(bounds, marks):
+        marks = spark.createDataFrame(marks, f"{KEYS}, kind string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+        rows = splice.backfill_season(season, season.drop("temp"), selection, readings, windows, bounds, marks)
+        return [(r.temp, r.source) for r in rows.orderBy("ts").collect()]
+
+    assert filled(bounds, []) == [(1, "season"), (2, "season"), (10, "backfill"), (11, "backfill")]
+    # the next season's own decisions count for its download: deployed at hour 3, or bad at hour 3
+    deployed = bounds.unionByName(spark.createDataFrame([(*SERIES, at(3), None, None, START)], bounds.schema))
+    assert filled(deployed, []) == [(1, "season"), (2, "season"), (None, None), (11, "backfill")]
+    assert filled(bounds, [(*SERIES, "point", at(3), None)]) == [(1, "season"), (2, "season"), (10, "backfill"), (None, None)]
 
 
 def test_swing_lasts_two_blocks(spark):
