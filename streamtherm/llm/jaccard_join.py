@@ -21,11 +21,16 @@ already connected.  The last round covers all pairs that are left, so
 the components are exact while the pairs stay few.
 
 Texts with equal sets are one set from the start, so copies cost nothing.
+
+No task meets all holders of a very common n-gram.  The first pass over the texts also finds
+the n-grams that very many sets hold.  These need no further count, so their holders are
+dealt out by set.  The joins split the holders of an n-gram into parts of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,11 @@ from streamtherm.llm.stored import stored
 from streamtherm.llm.text_arrays import mix, slices, span_hashes, utf8, windows, words
 
 BUCKET_ITEMS = 2_000_000  # n-grams that one group of tasks counts at once
+OFTEN = 8  # sets of one block of BUCKET_ITEMS that hold an n-gram which may be very common
+COMMON_SETS = 100_000  # an n-gram that more sets hold is very common
+KEPT_SETS = 250_000  # sets that a task remembers to leave out their copies
+MOST_COMMON = 1_000_000  # very common n-grams that every task gets to know, at 16 bytes each
+PART_SETS = 2_000  # holders of an n-gram that meet as many others in one task
 PARITY_WORDS = 8  # 64-bit words of parity bits
 STAR_ROUNDS = 3
 
@@ -58,16 +68,72 @@ def ngram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return value, text, mix(total[end] - total[end - count] + count.astype(np.uint64)).view(np.int64), count
 
 
+def first_of_sets(ids: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Whether each text is the first of its set, also after those in ``seen``, which it joins."""
+    first = np.zeros(len(ids), bool)
+    first[np.unique(ids, return_index=True)[1]] = True
+    first &= np.array([i not in seen for i in ids.tolist()], bool)
+    seen.update(ids[first].tolist())
+    return first
+
+
 def text_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, set_id, n_shingles) of every row; set_id is null for texts without words."""
+    """(doc_id, set_id, n_shingles, held) of every row; set_id is null for texts without words.
+
+    Further rows, the only ones with ``held``, name n-grams that a block of texts holds often: the
+    n-gram as set_id and in ``held`` the number of the block's sets that have it.
+    """
+    names = ["doc_id", "set_id", "n_shingles", "held"]
+
+    def frequent(block: list[np.ndarray], kind: pa.DataType) -> pa.RecordBatch:
+        value, held = np.unique(np.concatenate(block), return_counts=True)
+        value, held = value[held >= OFTEN], held[held >= OFTEN]
+        none = pa.nulls(len(value), kind), pa.array(value.view(np.int64)), pa.nulls(len(value), pa.int64())
+        return pa.record_batch([*none, pa.array(held.astype(np.int64))], names)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, seen, items = [], set(), 0
         for batch in slices(batches):
-            _, _, ids, count = ngram_sets(batch.column("text"), size)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, mask=count == 0), pa.array(count)],
-                                  ["doc_id", "set_id", "n_shingles"])
+            value, text, ids, count = ngram_sets(batch.column("text"), size)
+            kind = batch.column("doc_id").type
+            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, mask=count == 0), pa.array(count),
+                                   pa.nulls(len(ids), pa.int64())], names)
+            block.append(value[first_of_sets(ids, seen)[text]])
+            items += len(block[-1])
+            if items >= BUCKET_ITEMS:
+                yield frequent(block, kind)
+                block, seen, items = [], set(), 0
+        if block:
+            yield frequent(block, kind)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, set_id long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, set_id long, n_shingles long, held long")
+
+
+class Common(NamedTuple):
+    """The very common n-grams in rising order, and about how many sets hold each."""
+
+    value: np.ndarray
+    held: np.ndarray
+
+    def place(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram is very common, and where it then stands."""
+        at = np.minimum(np.searchsorted(self.value, value), max(len(self.value) - 1, 0))
+        return (self.value[at] == value if len(self.value) else np.zeros(len(value), bool)), at
+
+
+def common_ngrams(often: DataFrame) -> Common:
+    """The n-grams that more than COMMON_SETS sets hold, at most MOST_COMMON, by the blocks' counts.
+
+    A count leaves out blocks where fewer than OFTEN sets hold the n-gram.
+    """
+    total = often.agg(F.sum("held")).first()[0] or 0
+    # fewer than MOST_COMMON n-grams can each have this share of the total
+    least = max(COMMON_SETS, total // MOST_COMMON)
+    found = often.groupBy("set_id").agg(F.sum("held").alias("held")).where(F.col("held") > least).toArrow()
+    value = found.column("set_id").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(value)
+    return Common(value[order], found.column("held").to_numpy().astype(np.int64)[order])
 
 
 def packed(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -86,35 +152,45 @@ def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def shared_ngrams(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+def shared_ngrams(docs: DataFrame, size: int, percent: int, buckets: int, common: Common) -> DataFrame:
     """Sets that may link: set_id, n, unique (n-grams no other set holds), shared, prefix, parity.
 
     ``shared`` are the n-grams that other sets hold too, rarest first, and ``prefix`` those of
     them within the set's prefix.  Sets whose prefix holds only unique n-grams are left out:
-    they link with nothing.
+    they link with nothing.  N-grams meet by value to be counted; those in ``common`` go to
+    buckets below 0, by value and set.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in slices(batches):
             value, text, ids, count = ngram_sets(batch.column("text"), size)
-            _, kept = np.unique(ids, return_index=True)  # copies within the slice
-            keep = np.isin(text, kept)
+            keep = first_of_sets(ids, seen)[text]  # copies in one task
+            if len(seen) > KEPT_SETS:
+                seen.clear()
             value, text = value[keep], text[keep]
-            yield packed((value % np.uint64(buckets)).astype(np.int64), ids[text],
-                         count[text].astype(np.int32), value)
+            often, _ = common.place(value)
+            spread = mix(value ^ mix(ids[text])) % np.uint64(buckets)
+            yield packed(np.where(often, -1 - spread.astype(np.int64), (value % np.uint64(buckets)).astype(np.int64)),
+                         ids[text], count[text].astype(np.int32), value)
 
     def held(table: pa.Table) -> pa.Table:
         ids, sizes, value = (unpacked(table, *c) for c in
                              (("sets", np.int64), ("sizes", np.int32), ("shingles", np.uint64)))
+        counted = table.column("bucket")[0].as_py() < 0
         order = np.argsort(value)
-        same = value[order][1:] == value[order][:-1]
-        order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
+        if len(order) and not counted:
+            same = value[order][1:] == value[order][:-1]
+            order = order[np.r_[False, same] | np.r_[same, False]]
         order = order[np.lexsort((ids[order], value[order]))]
         ids, sizes, value = ids[order], sizes[order], value[order]
         new = np.ones(len(value), bool)
-        new[1:] = (value[1:] != value[:-1]) | (ids[1:] != ids[:-1])  # copies in other slices
+        new[1:] = (value[1:] != value[:-1]) | (ids[1:] != ids[:-1])  # copies in other tasks
         ids, sizes, value = ids[new], sizes[new], value[new]
-        _, which, times = np.unique(value, return_inverse=True, return_counts=True)
-        times = times[which] if len(value) else np.zeros(0, np.int64)
+        if counted:
+            times = common.held[common.place(value)[1]]
+        else:
+            _, which, times = np.unique(value, return_inverse=True, return_counts=True)
+            times = times[which] if len(value) else np.zeros(0, np.int64)
         keep = times > 1
         return pa.Table.from_batches([packed((ids[keep].view(np.uint64) % np.uint64(buckets)).astype(np.int64),
                                              ids[keep], sizes[keep], value[keep], times[keep].astype(np.int64))])
@@ -166,29 +242,54 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links.selectExpr("inline(array(struct(root_a as a, root_b as b), struct(root_b as a, root_a as b)))")
 
 
+def parted(sets: DataFrame) -> DataFrame:
+    """A row per set and prefix n-gram, with the n-gram's number of parts and the set's part."""
+    entries = (sets.select("set_id", "n", "unique", "parity", F.posexplode("prefix").alias("at", "shingle"))
+               .withColumn("place", F.col("unique") + F.col("at")).drop("at"))
+    # few n-grams have more than one part; once stored, Spark knows how few
+    many = stored(entries.groupBy("shingle").count().where(F.col("count") > PART_SETS)
+                  .select("shingle", F.ceil(F.col("count") / PART_SETS).cast("int").alias("parts")), "common")
+    return (entries.join(many, "shingle", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", part_of("parts")))
+
+
+def part_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("set_id", F.lit("part")), F.col(parts)).cast("int")
+
+
+def every_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(set_id, root) of every set that shares a prefix n-gram; linked sets have one root."""
     order = lambda column: F.xxhash64(F.col(column))
-    entries = (sets.select("set_id", "n", "unique", "parity", F.posexplode("prefix").alias("at", "shingle"))
-               .withColumn("place", F.col("unique") + F.col("at")).drop("at"))
+    entries = parted(sets)
     roots = sets.select("set_id", F.col("set_id").alias("root"))
     for turn in range(STAR_ROUNDS):
-        now = entries.select("set_id", "shingle").join(roots, "set_id")
+        now = entries.select("set_id", "shingle", "parts", "part").join(roots, "set_id")
         draw = F.xxhash64("set_id", "shingle", F.lit(turn)) if turn else order("set_id")
-        centre = (now.groupBy("shingle").agg(F.min(F.struct(draw.alias("draw"), "set_id", "root")).alias("c"))
-                  .select("shingle", F.col("c.set_id").alias("b"), F.col("c.root").alias("root_b")))
-        pairs = (now.join(centre, "shingle").where("root <> root_b")
+        centre = (now.groupBy("shingle", "parts").agg(F.min(F.struct(draw.alias("draw"), "set_id", "root")).alias("c"))
+                  .select("shingle", every_part("parts").alias("part"), F.col("c.set_id").alias("b"), F.col("c.root").alias("root_b")))
+        pairs = (now.join(centre, ["shingle", "part"]).where("root <> root_b")
                  .select(F.col("set_id").alias("a"), F.col("root").alias("root_a"), "b", "root_b").distinct())
         up = (verified(pairs, sets, percent).groupBy(F.col("a").alias("root"))
               .agg(F.min(F.struct(order("b").alias("order"), "b")).alias("up")))
         roots = stored(roots.join(up, "root", "left").select(
             "set_id", F.when(F.col("up.order") < order("root"), F.col("up.b")).otherwise(F.col("root")).alias("root")), "roots")
     now = stored(entries.join(roots, "set_id"), "entries")
-    groups = now.groupBy("shingle", "root").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-    rest = now.join(groups.where("groups > 1"), "shingle").where("root <> main.root")
-    pairs = rest.alias("x").join(now.alias("y"), F.expr("x.shingle = y.shingle and x.root <> y.root") & may_link(percent))
-    pairs = pairs.selectExpr("x.set_id as a", "x.root as root_a", "y.set_id as b", "y.root as root_b").distinct()
+    # the sets outside an n-gram's largest group meet all its other sets, part by part
+    groups = (now.groupBy("shingle", "parts", "root").count().groupBy("shingle", "parts")
+              .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("all")).where("all > main.count")
+              .select("shingle", every_part("parts").alias("part"), F.col("main.root").alias("main"),
+                      F.ceil((F.col("all") - F.col("main.count")) / PART_SETS).cast("int").alias("rest_parts")))
+    apart = now.join(groups, ["shingle", "part"])
+    rest = (apart.where("root <> main").withColumn("rest_part", part_of("rest_parts")).drop("part")
+            .withColumn("part", every_part("parts")))
+    others = apart.withColumn("rest_part", every_part("rest_parts"))
+    met = "x.shingle = y.shingle and x.part = y.part and x.rest_part = y.rest_part and x.root <> y.root"
+    pairs = (rest.alias("x").join(others.alias("y"), F.expr(met) & may_link(percent))
+             .selectExpr("x.set_id as a", "x.root as root_a", "y.set_id as b", "y.root as root_b").distinct())
     joined = components(verified(pairs, sets, percent)).withColumnRenamed("root", "top")
     return roots.join(joined, F.col("root") == F.col("node"), "left").select(
         "set_id", F.coalesce("top", "root").alias("root"))
@@ -203,9 +304,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links lead to.  Null, empty and blank texts have no n-grams and link with nothing; repeated
     rows come out as often as they go in.
     """
-    texts = stored(text_sets(docs, size), "texts")
+    found = stored(text_sets(docs, size), "texts")
+    texts = found.where("held is null").drop("held")
     total = texts.groupBy("set_id").agg(F.max("n_shingles").alias("n")).agg(F.sum("n")).first()[0] or 0
-    sets = stored(shared_ngrams(docs, size, percent, 1 + total // BUCKET_ITEMS), "sets")
+    common = common_ngrams(found.where("held is not null"))
+    sets = stored(shared_ngrams(docs, size, percent, 1 + total // BUCKET_ITEMS, common), "sets")
     roots = linked_sets(sets, percent)
     rooted = texts.join(roots, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))

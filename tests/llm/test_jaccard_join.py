@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from corpus_pipeline import one_of_each_group
+from streamtherm.llm import jaccard_join
 from streamtherm.llm.jaccard_join import near_duplicates
 
 ODD = [None, "", " \t\n", "one", "ONE", "one two three", "one two three", "One two\nthree", "\x85a b"]
@@ -47,6 +48,21 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == expected(rows, size, percent)
 
 
+def test_holders_of_common_ngrams_are_split(spark, monkeypatch):
+    for name, value in {"OFTEN": 2, "COMMON_SETS": 5, "PART_SETS": 3, "BUCKET_ITEMS": 400}.items():
+        monkeypatch.setattr(jaccard_join, name, value)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(w if draw.random() > 0.01 else f"x{draw.randrange(9)}" for w in base) for _ in range(60)]
+    passage = " ".join(f"p{i}" for i in range(30))  # in texts that differ otherwise, some of them near copies
+    texts += [passage + " " + " ".join(f"u{k // 3}x{i}" for i in range(20 + k % 3)) for k in range(45)] + [" ".join(base)] * 20
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = jaccard_join.text_sets(docs, 5).where("held is not null")
+    assert len(jaccard_join.common_ngrams(found).value) > 50
+    assert sorted(map(tuple, near_duplicates(docs, 5, 80).collect())) == expected(rows, 5, 80)
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
