@@ -1,9 +1,9 @@
 """Packing documents' tokens into training sequences of one length with little padding.
 
-Documents are cut into pieces of at most a sequence.  Pieces go to random groups of bounded size,
-and each group is packed on its own by first-fit decreasing: the longest piece first, each into
-the first sequence with room for it.  A tournament tree over the sequences' free room finds that
-sequence in logarithmic time.
+Documents go to random groups of bounded size and are cut into pieces of at most a sequence.  Each
+group is packed on its own by first-fit decreasing: the longest piece first, each into the first
+sequence with room for it.  A tournament tree over the sequences' free room finds that sequence in
+logarithmic time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import AtomicType, BinaryType, LongType, StructField, StructType
 
 from streamtherm.llm.text_arrays import slices
 from streamtherm.llm.word_tokens import word_encoder
@@ -95,22 +95,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     columns: start (in the document), length, doc_tokens, ids (little-endian unsigned 32-bit),
     sequence_id and offset (in the sequence).  A sequence's pieces follow each other from 0.
     """
-    docs = docs.drop("sequence_id", "offset", "_group")
+    docs = docs.drop("sequence_id", "offset", "_row")
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     groups = 1 + (rows + size // length) // GROUP_PIECES
-    pieces = token_pieces(docs, tokenizer, length, end_id).withColumn(
-        "_group", F.floor(F.rand(seed) * groups).cast("long"))
+    # a task that runs again draws the same groups, in whatever order its rows come; copies have many groups
+    content = [f.name for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    drawn = F.xxhash64(F.lit(seed), F.spark_partition_id(), *content)
+    pieces = token_pieces(docs.withColumn("_row", drawn), tokenizer, length, end_id)
 
-    def pack(table: pa.Table) -> pa.Table:
+    def pack(group: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         sizes = table.column("length").to_numpy()
         content = np.array([crc32(x.as_buffer()) for x in table.column("ids")], np.int64)
-        order = np.lexsort((table.column("start").to_numpy(), content, -sizes))  # not the order of arrival
+        order = np.lexsort((table.column("_row").to_numpy(), table.column("start").to_numpy(), content, -sizes))  # not the order of arrival
         place, offset = placed(sizes, order, length)
-        group = table.column("_group")[0].as_py()
-        return table.drop_columns(["_group"]).append_column(
-            "sequence_id", pa.array((group << 32) + place)).append_column("offset", pa.array(offset))
+        return table.drop_columns(["_row"]).append_column(
+            "sequence_id", pa.array((group[0].as_py() << 32) + place)).append_column("offset", pa.array(offset))
 
-    schema = StructType([*pieces.drop("_group").schema.fields, StructField("sequence_id", LongType()),
+    schema = StructType([*pieces.drop("_row").schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
-    return pieces.groupBy("_group").applyInArrow(pack, schema)
+    return pieces.groupBy(F.pmod("_row", F.lit(groups))).applyInArrow(pack, schema)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20  # text handled at once; a longer single text is a slice of its own
 CHUNK = 1 << 18  # bytes hashed at once
+SHORT = 255  # longer spans could be made up to have equal sums modulo 2**64
 
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
@@ -129,7 +130,7 @@ def span_hashes(data: np.ndarray, spans: Spans, fold_case: bool = False) -> np.n
     out = np.zeros(len(spans.start), np.uint64)
     up, down = _powers()
     values = _byte_values(fold_case)
-    long = spans.end - spans.start > CHUNK // 2
+    long = spans.end - spans.start > SHORT
     for i in np.flatnonzero(long):
         raw = data[spans.start[i]: spans.end[i]].tobytes()
         digest = hashlib.blake2b(raw.lower() if fold_case else raw, digest_size=8).digest()

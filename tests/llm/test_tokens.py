@@ -6,15 +6,19 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from streamtherm.llm import packing
 from streamtherm.llm.jobs import tokenizer_file
 from streamtherm.llm.packing import first_fit, pack_documents
 from streamtherm.llm.piece_tokens import encode_pieces
 from streamtherm.llm.token_counts import byte_encoding, count_tokens, token_ids
 from streamtherm.llm.token_files import read_tokens, write_tokens
+from streamtherm.llm.word_tokens import word_encoder
 
 ODD = [None, "", " ", "a\x85b \xa0c", "É é K\n\n ǅ", "it's 'tis x'", "ΑΣ ΑΣΑ", "  two  spaces ", "x" * 5000,
        "<|endoftext|> x<|ENDOFTEXT|>y", "tab\tand, punctuation... (yes)!", "日本語のテキスト 🙂", "▁ a▁b"]
@@ -47,6 +51,25 @@ def test_pieces_fill_their_sequences(docs, ids):
     assert len(used) <= 1.02 * sum(map(len, ids.values())) / 512 + 1
 
 
+def test_groups_do_not_depend_on_the_order_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10)
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('some words ', cast(id % 40 as int)) as text").coalesce(1)
+    packed = [sorted(map(str, pack_documents(d, tokenizer_file("word_bpe_49k.json"), length=64).collect()))
+              for d in (docs, docs.sortWithinPartitions(F.desc("doc_id")))]
+    assert packed[0] == packed[1]
+
+
+def test_words_made_up_to_collide_keep_their_ids():
+    word = "a"
+    while len(word) < 2048:  # this word and its complement have equal polynomial sums modulo 2**64
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    path = tokenizer_file("word_bpe_49k.json")
+    ids, offsets = word_encoder(path).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     draw = np.random.default_rng(1)
     sizes = draw.integers(1, 100, 400).tolist()
