@@ -25,6 +25,8 @@ from streamtherm.session import persist_for_job
 SERIES = ["site", "medium", "season"]
 # Seasons a catalog is matched against when no list is given.
 DEFAULT_SEASONS = (2021, 2022, 2023)
+# Grid slots that one task generates.
+SLOTS_PER_TASK = 500_000
 
 SETTING_COLUMNS = ["watershed", "season_begin", "season_end", "obs_per_day", "time_fix"]
 
@@ -133,13 +135,16 @@ def slot_grid(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``windows`` needs ``start_date``, ``end_date`` and ``obs_per_day``.  Wall
     clock: every day has all of its slots.  The grid is generated on the
     executors from the one-row-per-window table, so no slot ever passes
-    through the driver.
+    through the driver.  The windows fit in one small file, so they are dealt
+    out first, to as many tasks as their slots need; they are read twice for it.
     """
     n_days = F.datediff(F.col("end_date"), F.col("start_date")) + 1
     n_slots = n_days * F.col("obs_per_day")
     step = (F.lit(1440) / F.col("obs_per_day")).cast("int")
+    windows = windows.where(F.col("end_date") >= F.col("start_date"))
+    total = windows.agg(F.sum(n_slots)).first()[0] or 0
     return (
-        windows.where(F.col("end_date") >= F.col("start_date"))
+        windows.repartition(1 + total // SLOTS_PER_TASK)
         .select(*keys, "start_date", step.alias("_step"),
                 F.explode(F.sequence(F.lit(0), n_slots - 1)).alias("_i"))
         .select(*keys, F.timestamp_add("MINUTE", F.col("_i") * F.col("_step"),
@@ -152,19 +157,18 @@ def time_grid(selection: DataFrame, site_registry: DataFrame, study_settings: Da
     return slot_grid(series_windows(selection, site_registry, study_settings), SERIES)
 
 
-def fill_time_series(clipped: DataFrame, grid: DataFrame) -> DataFrame:
+def fill_time_series(clipped: DataFrame, windows: DataFrame) -> DataFrame:
     """Each clipped file's distinct readings on its series grid, by exact time.
 
     Gaps are null, off-grid readings vanish, and a slot with two different
-    values appears once per value.
+    values appears once per value.  Files meet their windows before the slots
+    are generated: Spark takes a grid to be as small as its windows, and would
+    broadcast it.
     """
-    files = persist_for_job(clipped.select(*SERIES, "file_id").distinct())
-    values = clipped.select(*SERIES, "file_id", "ts", "temp").distinct()
-    return (
-        grid.join(files, SERIES)
-        .join(values, [*SERIES, "file_id", "ts"], "left")
-        .select(*SERIES, "file_id", "ts", "temp")
-    )
+    file = [*SERIES, "file_id"]
+    files = persist_for_job(clipped.select(*file).distinct().join(windows, SERIES))
+    values = clipped.select(*file, "ts", "temp").repartition(*file, "ts").distinct()
+    return slot_grid(files, file).join(values, [*file, "ts"], "left").select(*file, "ts", "temp")
 
 
 def late_file_seasons(candidates: DataFrame, files: DataFrame, file_picks: DataFrame) -> DataFrame:

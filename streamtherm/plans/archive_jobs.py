@@ -11,6 +11,7 @@ from streamtherm.operators import archive, edits, normalize, quality
 from streamtherm.operators.seasons import slot_grid
 from streamtherm.operators.splice import align_to_grid
 from streamtherm.plans.study import Study
+from streamtherm.session import persist_for_job
 
 ARCHIVE_SERIES = ["watershed", "medium", "site"]
 # The span the archive grid covers: October 1, 2014 through August 31, 2021.
@@ -107,9 +108,9 @@ def regrid_archive(spark: SparkSession, root: str, start: dt.date = ARCHIVE_STAR
         t.archive_hourly.select(*ARCHIVE_SERIES).distinct().join(rate, "watershed")
         .withColumn("start_date", F.lit(start)).withColumn("end_date", F.lit(end))
     )
-    grid = slot_grid(series, ARCHIVE_SERIES)
+    grid = slot_grid(persist_for_job(series), ARCHIVE_SERIES)
     values = t.archive_hourly.select(*ARCHIVE_SERIES, "ts", F.lit(0).alias("priority"), "temp")
-    return align_to_grid(grid, values, ARCHIVE_SERIES)
+    return align_to_grid(grid, values, ARCHIVE_SERIES).drop("priority")
 
 # DuckDB statements of what the archive jobs return, over the tables as views.
 WATER_YEAR_SQL = """

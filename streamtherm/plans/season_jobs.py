@@ -50,16 +50,13 @@ def clip_to_season(spark: SparkSession, root: str) -> DataFrame:
 
 def time_grid(spark: SparkSession, root: str) -> DataFrame:
     """All slots of every selected series' window."""
-    s = Study(spark, root)
-    return seasons.slot_grid(
-        seasons.series_windows(s.selection, s.tables.site_registry, s.tables.study_settings),
-        SERIES)
+    return Study(spark, root).grid
 
 
 def fill_time_series(spark: SparkSession, root: str) -> DataFrame:
     """Each selected file's in-window readings on its series grid."""
     s = Study(spark, root)
-    return seasons.fill_time_series(s.clipped, s.grid)
+    return seasons.fill_time_series(s.clipped, s.windows)
 
 
 def resolve_transitions(spark: SparkSession, root: str) -> DataFrame:
