@@ -146,9 +146,10 @@ def align_to_grid(grid: DataFrame, values: DataFrame, keys: list[str]) -> DataFr
     """Grid rows with the value at each slot from the highest-priority row.
 
     ``values`` has ``keys``, ``ts``, ``priority`` and ``temp``; at each slot
-    the non-null value with the greatest ``(priority, temp)`` wins.  Grid and
-    values are unioned and grouped once, so a single shuffle puts them
-    together; values off the grid vanish.
+    the non-null value with the greatest ``(priority, temp)`` wins, and its
+    ``priority`` is returned with it.  Grid and values are unioned and grouped
+    once, so a single shuffle puts them together; values off the grid vanish.
+    Slots hardly repeat before the shuffle, so nothing is sorted or combined there.
     """
     g = grid.select(*keys, "ts", F.lit(True).alias("_grid"), F.lit(None).cast(
         "struct<priority:bigint,temp:double>").alias("_v"))
@@ -157,11 +158,11 @@ def align_to_grid(grid: DataFrame, values: DataFrame, keys: list[str]) -> DataFr
         F.struct(F.col("priority").cast("bigint").alias("priority"),
                  F.col("temp").cast("double").alias("temp")).alias("_v"))
     return (
-        g.unionByName(v)
+        g.unionByName(v).repartition(*keys, "ts")
         .groupBy(*keys, "ts")
         .agg(F.max("_grid").alias("_grid"), F.max("_v").alias("_v"))
         .where(F.col("_grid"))
-        .select(*keys, "ts", F.col("_v.temp").alias("temp"))
+        .select(*keys, "ts", "_v.temp", "_v.priority")
     )
 
 
@@ -176,7 +177,7 @@ def stitch(kept: DataFrame, grid: DataFrame, selection: DataFrame) -> DataFrame:
         grid.join(series, SERIES, "left_semi"),
         kept.select(*SERIES, "ts", F.col("position").alias("priority"), "temp"),
         SERIES,
-    )
+    ).drop("priority")
 
 
 def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
@@ -219,13 +220,8 @@ def backfill_season(stitched: DataFrame, grid: DataFrame, selection: DataFrame,
     series = persist_for_job(stitched.select(*SERIES).distinct())
     filled = align_to_grid(grid.join(series, SERIES, "left_semi"),
                            own.unionByName(donor), SERIES)
-    src = stitched.select(*SERIES, "ts", F.col("temp").alias("own"))
-    return (
-        filled.join(src, [*SERIES, "ts"], "left")
-        .select(*SERIES, "ts", "temp",
-                F.when(F.col("own").isNotNull(), "season")
-                .when(F.col("temp").isNotNull(), "backfill").alias("source"))
-    )
+    return filled.select(*SERIES, "ts", "temp",
+                         F.when(F.col("priority") == 1, "season").when(F.col("priority") == 0, "backfill").alias("source"))
 
 
 def review_slices(transitions: DataFrame, selection: DataFrame, readings: DataFrame,
