@@ -62,7 +62,7 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     of a season winning over the stored copy; else the largest stored value.
 
     ``rows`` has the slot, ``season`` (null for archive rows), ``incoming``
-    and ``temp``.
+    and ``temp``.  A slot has few rows, so they are combined after the shuffle only.
     """
     prio = F.struct(
         F.coalesce(F.col("season"), F.lit(-1)).alias("p"),
@@ -71,7 +71,7 @@ def merge_rows(rows: DataFrame) -> DataFrame:
         F.col("season").alias("season"),
     )
     return (
-        rows.groupBy(*SLOT).agg(F.max(prio).alias("_w"))
+        rows.repartition(*SLOT).groupBy(*SLOT).agg(F.max(prio).alias("_w"))
         .select(*SLOT, F.col("_w.temp").alias("temp"), F.col("_w.season").alias("season"))
         .withColumn("water_year", water_year(F.col("ts")))
     )
