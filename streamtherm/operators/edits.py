@@ -48,14 +48,14 @@ def trim_deployment(df: DataFrame, deployment_bounds: DataFrame, deployment: boo
     )
 
 
-def blank_out_of_bounds(df: DataFrame, deployment_bounds: DataFrame,
+def blank_out_of_bounds(df: DataFrame, deployment_bounds: DataFrame, deployment: bool = True,
                         keys: Sequence[str] = SERIES) -> DataFrame:
     """Like :func:`trim_deployment`, but keep every row and null the value instead."""
     cols = df.columns
     return (
         df.join(_bounds(deployment_bounds), list(keys), "left")
         .withColumn("temp", F.when(~out_of_bounds(F.col("ts"), F.col("first_valid_ts"),
-                                                  F.col("last_valid_ts")), F.col("temp")))
+                                                  F.col("last_valid_ts"), deployment), F.col("temp")))
         .select(*cols)
     )
 
@@ -78,27 +78,18 @@ def mask_edits(df: DataFrame, edit_marks: DataFrame) -> DataFrame:
     """Null the value of every reading covered by a mark; rows are kept.
 
     Ranges and points are both closed spans.  Each span is listed once per
-    calendar day it covers, and rows find their spans with an equi-join on
-    series and day followed by the exact time test: an interval join whose
-    fan-out is bounded by the marks of one day, however many marks a series
-    has.  The covered ``(series, ts)`` keys are deduplicated before they are
-    joined back, so repeated marks act once and masking twice changes
-    nothing.
+    calendar day it covers, and the spans of a day are gathered in one row.  So
+    rows find theirs with one equi-join on series and day, which never repeats
+    a row, followed by the exact time test.
     """
     cols = df.columns
-    day = F.to_date(F.col("ts"))
     spans = mark_spans(edit_marks).select(
         *SERIES, "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("_day"))
-    covered = (
-        df.select(*SERIES, "ts").withColumn("_day", day)
-        .join(spans, [*SERIES, "_day"])
-        .where((F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi")))
-        .select(*SERIES, "ts").distinct()
-        .withColumn("_masked", F.lit(True))
-    )
+    days = spans.groupBy(*SERIES, "_day").agg(F.collect_list(F.struct("lo", "hi")).alias("_spans"))
+    masked = F.exists("_spans", lambda span: F.col("ts").between(span["lo"], span["hi"]))
     return (
-        df.join(covered, [*SERIES, "ts"], "left")
-        .withColumn("temp", F.when(F.col("_masked").isNull(), F.col("temp")))
+        df.withColumn("_day", F.to_date("ts")).join(days, [*SERIES, "_day"], "left")
+        .withColumn("temp", F.when(~F.coalesce(masked, F.lit(False)), F.col("temp")))
         .select(*cols)
     )
 
