@@ -144,10 +144,13 @@ def site_matrix(long_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     there is no limit on their number.  Of several values the largest counts.
     """
     keys = list(keys)
-    series = persist_for_job(long_rows.select(*keys, "site").distinct())
-    # every slot gets a row for each of its table's sites, so that sorted values line up with ``sites``
-    absent = long_rows.select(*keys, "ts").distinct().join(series, keys).withColumn("temp", F.lit(None).cast("double"))
-    cells = (long_rows.select(*keys, "ts", "site", "temp").unionByName(absent)
+    tables = persist_for_job(long_rows.groupBy(*keys).agg(F.sort_array(F.collect_set("site")).alias("sites")))
+    cells = (long_rows.select(*keys, "ts", "site", "temp")
              .repartition(*keys, "ts").groupBy(*keys, "ts", "site").agg(F.max("temp").alias("temp")))
-    rows = cells.groupBy(*keys, "ts").agg(F.sort_array(F.collect_list(F.struct("site", "temp"))).alias("_cells"))
-    return rows.select(*keys, "ts", F.col("_cells.site").alias("sites"), F.col("_cells.temp").alias("temps"))
+    rows = cells.groupBy(*keys, "ts").agg(F.collect_list(F.struct("site", "temp")).alias("_cells"))
+    # a slot gets a cell for each site of its table that it lacks, so that sorted values line up with ``sites``
+    absent = F.transform(F.array_except("sites", "_cells.site"),
+                         lambda site: F.struct(site.alias("site"), F.lit(None).cast("double").alias("temp")))
+    line = F.sort_array(F.concat("_cells", absent))
+    # one row per table, so always broadcast
+    return rows.join(F.broadcast(tables), keys).select(*keys, "ts", "sites", line["temp"].alias("temps"))
