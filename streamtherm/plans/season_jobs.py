@@ -11,7 +11,7 @@ from streamtherm.operators.normalize import round_if_off_hour
 from streamtherm.plans.downloads import READINGS_CHAIN_SQL
 from streamtherm.plans.refresh import backfilled_seasons
 from streamtherm.plans.study import SERIES, Study
-from streamtherm.session import new_work_path
+from streamtherm.session import new_work_path, persist_for_job
 from streamtherm.sinks import files as sinks
 from streamtherm.sources.matrix_files import read_site_matrix
 
@@ -190,9 +190,9 @@ def write_site_series(spark: SparkSession, root: str) -> DataFrame:
 
 def _all_slots(s: Study) -> DataFrame:
     """Cleaned seasons on every slot of their grid, with the registry watershed."""
-    slot = [*SERIES, "ts"]
-    rows = s.stitched.select(*slot).join(s.stacked.select(*slot, "temp"), slot, "left")
-    return archive.with_registry_watershed(rows, s.tables.site_registry)
+    air = edits.blank_out_of_bounds(s.stitched.where(F.col("medium") == "air"), s.tables.deployment_bounds,
+                                    deployment=False)
+    return archive.with_registry_watershed(s.clean_water.unionByName(air), s.tables.site_registry)
 
 
 def site_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,8 @@ def rebuild_archive(spark: SparkSession, root: str) -> DataFrame:
 def _write_all_years(s: Study, rows: DataFrame, path: str) -> None:
     """Wide tables per watershed and medium over the archive and every cleaned season."""
     keys = ["watershed", "medium"]
-    sinks.write_matrix(archive.site_matrix(archive.with_seasons(s.tables.archive_hourly, rows), keys), path, keys)
+    wide = archive.site_matrix(persist_for_job(archive.with_seasons(s.tables.archive_hourly, rows)), keys)
+    sinks.write_matrix(persist_for_job(wide), path, keys)
 
 
 def write_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +260,7 @@ def write_matrix(spark: SparkSession, root: str) -> DataFrame:
     s = Study(spark, root)
     out = new_work_path(spark, "matrix")
     rows = _all_slots(s)
-    annual = archive.site_matrix(rows, ["watershed", "medium", "season"])
+    annual = persist_for_job(archive.site_matrix(rows, ["watershed", "medium", "season"]))
     sinks.write_matrix(annual, out + "/annual", ["watershed", "medium", "season"])
     _write_all_years(s, rows, out + "/all_years")
     return annual
