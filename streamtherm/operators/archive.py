@@ -80,11 +80,11 @@ def merge_rows(rows: DataFrame) -> DataFrame:
 def _write_partitions(merged: DataFrame, path: str, touched_only: bool = False) -> None:
     """Write merged slots partitioned by watershed, medium and water year.
 
-    The rows are checkpointed first: the write then reads them from the
-    checkpoint folder (never from files it replaces), and the range
-    partitioning samples the checkpoint instead of recomputing the merge.
+    The rows are put aside as files first: the write then reads them from
+    there (never from files it replaces), and the range partitioning samples
+    them instead of recomputing the merge.
     """
-    merged = merged.checkpoint(eager=True)
+    merged = persist_for_job(merged)
     writer = merged.repartitionByRange(*WRITE_ORDER).write.mode("overwrite")
     if touched_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
