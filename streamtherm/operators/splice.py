@@ -21,7 +21,7 @@ from streamtherm.operators.decisions import current_splices
 from streamtherm.operators.edits import mask_edits, trim_deployment
 from streamtherm.operators.normalize import file_starts_off_hour, fixed_time
 from streamtherm.operators.seasons import SERIES, selected_files
-from streamtherm.session import persist_for_job
+from streamtherm.session import deal_out, persist_for_job
 
 
 def splice_pairs(selection: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def align_to_grid(grid: DataFrame, values: DataFrame, keys: list[str]) -> DataFr
         F.struct(F.col("priority").cast("bigint").alias("priority"),
                  F.col("temp").cast("double").alias("temp")).alias("_v"))
     return (
-        g.unionByName(v).repartition(*keys, "ts")
+        deal_out(g.unionByName(v), [*keys, "ts"], 2 * grid.count())
         .groupBy(*keys, "ts")
         .agg(F.max("_grid").alias("_grid"), F.max("_v").alias("_v"))
         .where(F.col("_grid"))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that one task sorts or combines.
+ROWS_PER_TASK = 1_000_000
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs.
@@ -43,6 +47,16 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "streamtherm", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring rows with equal keys to one task, on as many tasks as ``n_rows`` rows need.
+
+    Left to itself, Spark fills tasks by the packed size of their rows.  Series pack so well that
+    a task would get many millions of them.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys)
+
+
 def persist_for_job(df: DataFrame) -> DataFrame:
     """Materialize a frame that is read several times, or a lookup that costs a pass over the data.
 

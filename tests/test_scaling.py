@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from streamtherm import session
 from streamtherm.operators import archive, edits, seasons, splice
 
 
@@ -58,6 +61,22 @@ def test_slots_are_combined_after_the_shuffle_only(spark):
         assert any("Exchange hashpartitioning" in line for line in under(plan(rows), "partial_max"))
 
 
+def largest_task(rows) -> int:
+    return max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture
+def year(spark, monkeypatch):
+    """A year of 40 sites, of which a task should get about 10,000 rows."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10_000)
+    grid = seasons.slot_grid(windows(spark, 40), seasons.SERIES)
+    return session.persist_for_job(grid.selectExpr("*", "2.0D AS temp", "1 AS priority", "'A' AS watershed", "false AS incoming"))
+
+
+def test_tasks_get_few_slots_however_well_they_pack(year):
+    assert largest_task(splice.align_to_grid(year, year, seasons.SERIES)) < 15_000
+
+
 def test_marks_take_one_join(spark):
     day = lambda hours: F.expr(f"timestamp_ntz'2021-09-01 00:00:00' + make_dt_interval(0, {hours})")
     series = ["'S' AS site", "'water' AS medium", "2021 AS season"]
