@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtherm.functions.calendar import water_year
-from streamtherm.session import persist_for_job
+from streamtherm.session import deal_out, persist_for_job
 
 ARCHIVE_COLUMNS = ["watershed", "medium", "site", "ts", "temp"]
 SLOT = ["watershed", "medium", "site", "ts"]
@@ -42,9 +42,12 @@ def append_season(archive: DataFrame, season_rows: DataFrame) -> DataFrame:
 
 
 def append_season_evolving(archive: DataFrame, season_rows: DataFrame) -> DataFrame:
-    """Distinct rows of the archive and the season, new sites admitted."""
-    return archive.select(*ARCHIVE_COLUMNS).unionByName(
-        season_rows.select(*ARCHIVE_COLUMNS)).distinct()
+    """Distinct rows of the archive and the season, new sites admitted.
+
+    Few rows repeat, so they are compared after the shuffle only.
+    """
+    rows = archive.select(*ARCHIVE_COLUMNS).unionByName(season_rows.select(*ARCHIVE_COLUMNS))
+    return deal_out(rows, SLOT, rows.count()).distinct()
 
 
 def site_changes(archive: DataFrame, season_series: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def merge_rows(rows: DataFrame) -> DataFrame:
         F.col("season").alias("season"),
     )
     return (
-        rows.repartition(*SLOT).groupBy(*SLOT).agg(F.max(prio).alias("_w"))
+        deal_out(rows, SLOT, rows.count()).groupBy(*SLOT).agg(F.max(prio).alias("_w"))
         .select(*SLOT, F.col("_w.temp").alias("temp"), F.col("_w.season").alias("season"))
         .withColumn("water_year", water_year(F.col("ts")))
     )

@@ -75,6 +75,8 @@ def year(spark, monkeypatch):
 
 def test_tasks_get_few_slots_however_well_they_pack(year):
     assert largest_task(splice.align_to_grid(year, year, seasons.SERIES)) < 15_000
+    assert largest_task(archive.merge_rows(year)) < 15_000
+    assert largest_task(archive.append_season_evolving(year, year)) < 15_000
 
 
 def test_marks_take_one_join(spark):
