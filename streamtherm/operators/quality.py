@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.operators.normalize import add_water_year
 from streamtherm.operators.seasons import SERIES
-from streamtherm.session import persist_for_job
+from streamtherm.session import deal_out, persist_for_job
 
 # Readings below this are taken as a frozen logger (degrees C, strict).
 COLD_LIMIT = -1.0
@@ -185,6 +185,7 @@ def two_day_swing(df: DataFrame, obs_per_day: DataFrame, keys: Sequence[str] = S
     n = F.col("obs_per_day")
     vals = df.where(F.col("temp").isNotNull()).select(*keys, "ts", "temp").join(
         obs_per_day.select(*keys, "obs_per_day"), keys)
+    vals = deal_out(vals, keys, df.count())
     w = Window.partitionBy(*keys).orderBy("ts")
     # frame bounds must be literals, so each sampling rate gets its own frames
     range_expr = F.lit(None).cast("double")

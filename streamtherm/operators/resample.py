@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtherm.functions.timestamps import truncate_to_hour
 from streamtherm.operators.seasons import SERIES
+from streamtherm.session import deal_out
 
 
 def hourly_first(readings: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def hourly_first(readings: DataFrame) -> DataFrame:
 def fill_from_next(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """A null value takes the next slot's original value; one step, never further."""
     w = Window.partitionBy(*keys).orderBy("ts")
-    return df.withColumn("temp", F.coalesce(F.col("temp"), F.lead("temp").over(w)))
+    return deal_out(df, keys, df.count()).withColumn("temp", F.coalesce(F.col("temp"), F.lead("temp").over(w)))
 
 
 def deduplicate_readings(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from streamtherm import session
-from streamtherm.operators import archive, edits, seasons, splice
+from streamtherm.operators import archive, edits, quality, resample, seasons, splice
 
 
 def windows(spark, n_sites):
@@ -79,6 +79,13 @@ def test_tasks_get_few_slots_however_well_they_pack(year):
     assert largest_task(archive.append_season_evolving(year, year)) < 15_000
 
 
+def test_tasks_get_few_series(year):
+    # a series has 8760 slots, and chance may bring several to one task
+    assert largest_task(resample.fill_from_next(year)) <= 6 * 8760
+    for rows in (resample.fill_from_next(year), quality.two_day_swing(year, windows(year.sparkSession, 40))):
+        assert any("REPARTITION_BY_NUM" in line for line in plan(rows))
+
+
 def test_marks_take_one_join(spark):
     day = lambda hours: F.expr(f"timestamp_ntz'2021-09-01 00:00:00' + make_dt_interval(0, {hours})")
     series = ["'S' AS site", "'water' AS medium", "2021 AS season"]
