@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtherm.functions.timestamps import slot_minutes
 from streamtherm.operators.decisions import current_bounds
 from streamtherm.operators.seasons import SERIES
+from streamtherm.session import deal_out, persist_for_job
 
 ARCHIVE_SERIES = ["watershed", "medium", "site"]
 
@@ -22,8 +23,9 @@ def archive_gaps(gridded: DataFrame, study_settings: DataFrame, partner_hourly:
     donors = partner_hourly.select("site", "ts", F.lit("water").alias("medium"), F.lit(1).alias("_donor")).distinct()
     number = F.floor(F.unix_seconds(F.col("ts").cast("timestamp")) / (60 * F.col("_step")))
     place = F.row_number().over(Window.partitionBy(*ARCHIVE_SERIES).orderBy("ts"))
+    missing = persist_for_job(gridded.where(F.col("temp").isNull()).join(donors, ["medium", "site", "ts"], "left"))
     return (
-        gridded.where(F.col("temp").isNull()).join(donors, ["medium", "site", "ts"], "left").join(rate, "watershed")
+        deal_out(missing, ARCHIVE_SERIES, missing.count()).join(rate, "watershed")
         .withColumn("_gap", number - place)
         .groupBy(*ARCHIVE_SERIES, "_gap")
         .agg(F.min("ts").alias("gap_start"), F.max("ts").alias("gap_end"), F.count(F.lit(1)).alias("n_slots"),
