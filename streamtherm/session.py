@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Rows that one task sorts or combines.
 ROWS_PER_TASK = 1_000_000
+# Rows in one file of a frame that is put aside.  Under Spark's default settings a task reads at most 33 such files.
+ROWS_PER_FILE = 50_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -53,7 +55,8 @@ def deal_out(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Bring rows with equal keys to one task, on as many tasks as ``n_rows`` rows need.
 
     Left to itself, Spark fills tasks by the packed size of their rows.  Series pack so well that
-    a task would get many millions of them.
+    a task would get many millions of them.  A task also holds in memory the rows that it hands out to
+    many others, so ``rows`` should come from frames put aside by :func:`persist_for_job`.
     """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // ROWS_PER_TASK)
     return rows.repartition(tasks, *keys)
@@ -67,7 +70,10 @@ def persist_for_job(df: DataFrame) -> DataFrame:
     columns they use, and survive the loss of executors.  Spark also knows the
     size of the files then, and broadcasts the frame in joins only below
     ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark fills the tasks that read it by the size of the files, counting 4 MB more for each.  Files
+    of few rows therefore bound the rows of a task, however well they pack.
     """
     path = new_work_path(df.sparkSession, "frames")
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

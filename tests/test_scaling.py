@@ -79,6 +79,12 @@ def test_tasks_get_few_slots_however_well_they_pack(year):
     assert largest_task(archive.append_season_evolving(year, year)) < 15_000
 
 
+def test_tasks_read_few_rows_of_a_frame_put_aside(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_FILE", 1_000)
+    aside = session.persist_for_job(spark.range(0, 100_000, 1, 1))
+    assert aside.count() == 100_000 and largest_task(aside) <= 33_000
+
+
 def test_tasks_get_few_series(year):
     # a series has 8760 slots, and chance may bring several to one task
     assert largest_task(resample.fill_from_next(year)) <= 6 * 8760
