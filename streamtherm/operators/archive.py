@@ -46,7 +46,7 @@ def append_season_evolving(archive: DataFrame, season_rows: DataFrame) -> DataFr
 
     Few rows repeat, so they are compared after the shuffle only.
     """
-    rows = archive.select(*ARCHIVE_COLUMNS).unionByName(season_rows.select(*ARCHIVE_COLUMNS))
+    rows = persist_for_job(archive.select(*ARCHIVE_COLUMNS).unionByName(season_rows.select(*ARCHIVE_COLUMNS)))
     return deal_out(rows, SLOT, rows.count()).distinct()
 
 
@@ -66,7 +66,9 @@ def merge_rows(rows: DataFrame) -> DataFrame:
 
     ``rows`` has the slot, ``season`` (null for archive rows), ``incoming``
     and ``temp``.  A slot has few rows, so they are combined after the shuffle only.
+    They are put aside first, as an archive's own files may hold any number of rows.
     """
+    rows = persist_for_job(rows)
     prio = F.struct(
         F.coalesce(F.col("season"), F.lit(-1)).alias("p"),
         F.col("incoming").cast("int").alias("i"),

@@ -85,6 +85,15 @@ def test_tasks_read_few_rows_of_a_frame_put_aside(spark, monkeypatch):
     assert aside.count() == 100_000 and largest_task(aside) <= 33_000
 
 
+def test_an_archive_in_one_file_is_merged_by_tasks_of_few_rows(year, monkeypatch, tmp_path):
+    year.limit(20_000).coalesce(1).write.parquet(str(tmp_path / "archive"))
+    stored = year.sparkSession.read.parquet(str(tmp_path / "archive"))
+    monkeypatch.setattr(session, "ROWS_PER_FILE", 1_000)
+    assert len(stored.inputFiles()) == 1
+    for rows in (archive.merge_rows(stored), archive.append_season_evolving(stored, stored.limit(0))):
+        assert len(rows.inputFiles()) >= 20
+
+
 def test_tasks_get_few_series(year):
     # a series has 8760 slots, and chance may bring several to one task
     assert largest_task(resample.fill_from_next(year)) <= 6 * 8760
